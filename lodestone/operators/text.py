@@ -103,7 +103,7 @@ _STOP_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in tf.ENGLISH_STOP_
 def _clean_sql(col: str) -> str:
     return (f"array_to_string(list_filter(regexp_split_to_array(regexp_replace(lower({col}), "
             f"'[^a-zA-Z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'), '{_WS}+'), "
-            f"w -> length(w) > 1 AND w NOT IN ({_STOP_SQL})), ' ')")
+            f"lambda w: length(w) > 1 AND w NOT IN ({_STOP_SQL})), ' ')")
 
 
 CLEAN_TEXT_SQL = f"SELECT passage, {_clean_sql('text')} AS text FROM passages"

@@ -161,3 +161,25 @@ def cover_type_trees_job(spark: SparkSession, folder: str) -> cl.JobResult:
 
 def cover_type_trees(spark: SparkSession, folder: str) -> DataFrame:
     return cover_type_trees_job(spark, folder).result
+
+
+# Reference SQL (DuckDB) for Naive Bayes with smoothing 1 over the lens cases.
+_F = [f"f{i}" for i in range(9)]
+_NB_PARAMS = (
+    "WITH c AS (SELECT label, count(*) AS n, " + ", ".join(f"sum({f}) AS s{i}" for i, f in enumerate(_F))
+    + " FROM lens_cases GROUP BY label), t AS (SELECT count(*) AS k, sum(n) AS nn FROM c), "
+    "m AS (SELECT label, (n + 1.0) / (nn + k) AS prior, ["
+    + ", ".join(f"(s{i} + 1.0) / (" + " + ".join(f"s{j}" for j in range(9)) + " + 9)" for i in range(9))
+    + "] AS weights FROM c, t)")
+NAIVE_BAYES_TABULAR_SQL = _NB_PARAMS + " SELECT label, prior, weights FROM m"
+_SCORES = (
+    _NB_PARAMS + ", cases AS (SELECT DISTINCT " + ", ".join(_F) + " FROM lens_cases UNION SELECT "
+    + ", ".join(str(v) for v in LENS_CASE) + "), "
+    "s AS (SELECT " + ", ".join(f"cases.{f}" for f in _F) + ", m.label, ln(m.prior) + "
+    + " + ".join(f"cases.{f} * ln(m.weights[{i + 1}])" for i, f in enumerate(_F)) + " AS score FROM cases, m), "
+    "best AS (SELECT " + ", ".join(_F) + ", label AS prediction FROM s "
+    "QUALIFY row_number() OVER (PARTITION BY " + ", ".join(_F) + " ORDER BY score DESC, label) = 1)")
+SCORE_CASES_SQL = _SCORES + " SELECT " + ", ".join(_F) + ", prediction FROM best"
+LENS_CLASSIFIER_SQL = (_SCORES + " SELECT " + ", ".join(f"l.{f}" for f in _F) + ", l.label, b.prediction, "
+                       "CASE WHEN l.label = b.prediction THEN 'OK' ELSE 'WRONG' END AS result "
+                       "FROM lens_cases l JOIN best b USING (" + ", ".join(_F) + ")")

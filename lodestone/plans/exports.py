@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.operators import purchases, text, weblog
+from lodestone.operators.text import WORD_COUNT_SQL
 from lodestone.session import new_run_dir
 from lodestone.sources import writers
 from lodestone.sources.readers import read_lines
@@ -51,3 +52,9 @@ def write_run_text(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(word,count)`` lines read back from a new run folder."""
     run = writers.write_run_text(_corpus_counts(spark, folder), new_run_dir(spark, "wordcount"))
     return read_lines(spark, f"{run}/txt")
+
+
+# Reference SQL (DuckDB).
+DIRECT_TXT_WORD_COUNT_SQL = WORD_COUNT_SQL.replace(
+    "FROM corpus_lines", "FROM corpus_lines WHERE regexp_matches(path, '^[^/]+/[^/]+/[^/]+\\.txt$')")
+WRITE_RUN_TEXT_SQL = f"SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS value FROM ({DIRECT_TXT_WORD_COUNT_SQL})"

@@ -40,3 +40,30 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB).
+ASSEMBLE_FEATURES_SQL = (
+    "SELECT sample_id, [" + ", ".join(f"f{i}" for i in range(54)) + "]::DOUBLE[] AS features, label "
+    "FROM cover_samples WHERE " + " AND ".join(f"f{i} IS NOT NULL" for i in range(54)))
+_SOIL = "[" + ", ".join(f"f{i}" for i in range(14, 54)) + "]"
+DECODE_ONE_HOT_SQL = f"""
+SELECT sample_id, CASE WHEN list_count({_SOIL}) < 40 THEN NULL
+                       WHEN list_position(list_transform({_SOIL}, lambda x: x <> 0), true) IS NULL THEN NULL
+                       ELSE (list_position(list_transform({_SOIL}, lambda x: x <> 0), true) - 1)::DOUBLE END AS soil
+FROM cover_samples
+"""
+def _bucket(key: str) -> str:
+    return f"(('0x' || substr(md5('1234:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 10000)"
+
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT 'passages' AS tbl, passage AS row_key, CASE WHEN {_bucket('passage')} < 7500 THEN 'train' ELSE 'test' END AS side FROM passages
+UNION ALL
+SELECT 'cover_samples', CAST(sample_id AS VARCHAR), CASE WHEN {_bucket('sample_id')} < 8000 THEN 'train' ELSE 'test' END FROM cover_samples
+UNION ALL
+SELECT 'rating_lines', k, CASE WHEN {_bucket('k')} < 9000 THEN 'train' ELSE 'test' END
+FROM (SELECT f[1] || ':' || f[2] AS k FROM (SELECT string_split(regexp_replace(line, '(::)+$', ''), '::') AS f FROM rating_lines))
+UNION ALL
+SELECT 'mail_index', file_name, CASE WHEN {_bucket('file_name')} < 7500 THEN 'train' ELSE 'test' END FROM mail_index
+"""

@@ -24,3 +24,23 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
 def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Up to ``n`` rows of the events, in no defined order."""
     return read_table(spark, folder, "purchase_events").limit(n)
+
+
+def purchase_stats_job(spark: SparkSession, json_path: str, view: str = "buyings") -> DataFrame:
+    """Read JSON Lines purchase events with inferred types, register them as a view
+    and compute the purchase report in SQL."""
+    from lodestone.sources.readers import read_json
+    return purchases.purchase_stats_sql(spark, read_json(spark, json_path), view)
+
+
+def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """(column, type) rows describing a frame's schema."""
+    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields],
+                                 "column string, type string")
+
+
+def json_smoke_read(spark: SparkSession, json_path: str, n: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Up to ``n`` rows of a JSON Lines file read with inferred types, and its schema."""
+    from lodestone.sources.readers import read_json
+    df = read_json(spark, json_path)
+    return df.limit(n), schema_table(spark, df)

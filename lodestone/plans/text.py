@@ -71,3 +71,15 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     indexed = features.fit_string_indexer(p, ["class"]).transform(p)
     out = features.one_hot_encode(indexed, ["class_idx"], keep=("passage",))
     return out.select("passage", F.col("class_idx").alias("index"), F.col("class_idx_vec").alias("indicator"))
+
+
+# Reference SQL (DuckDB).
+INDEX_STRINGS_SQL = """
+SELECT value, frequency, (row_number() OVER (ORDER BY frequency DESC, value) - 1)::DOUBLE AS index
+FROM (SELECT class AS value, count(*) AS frequency FROM passages WHERE class IS NOT NULL GROUP BY class)
+"""
+ONE_HOT_ENCODE_SQL = f"""
+WITH i AS ({INDEX_STRINGS_SQL}), k AS (SELECT count(*) AS k FROM i)
+SELECT p.passage, i.index, list_transform(range(k.k), lambda x: CASE WHEN x = i.index THEN 1.0 ELSE 0.0 END) AS indicator
+FROM passages p JOIN i ON p.class = i.value, k
+"""

@@ -7,8 +7,10 @@ request of exactly three tokens, a three-digit status and a size of digits.
 Text after the size is ignored, so Combined lines parse too. A size of ``-``
 does not match, and a size beyond the signed 64-bit range counts as unparsed.
 
-Every field is one ``regexp_extract`` over the line, so Catalyst prunes the
-fields a query does not use and the work stays inside whole-stage codegen.
+Parsing matches the pattern once per line: ``regexp_replace`` rewrites a
+matching line into its nine groups joined by ``FIELD_SEPARATOR`` and a split
+cuts them apart. The single-field helpers below are for filters and queries
+that need one field only.
 """
 
 from __future__ import annotations
@@ -19,6 +21,13 @@ from pyspark.sql import functions as F
 # Java regex: \S, \s, \w and \d are ASCII classes (\s = space, tab, LF, VT, FF, CR).
 LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)'
 
+# The same grammar matched once over the whole line (the tail consumed), so one
+# regexp_replace can rewrite a parsed line into its nine fields.
+LOG_LINE_PATTERN = "(?s)" + LOG_PATTERN + ".*"
+# Joins the nine fields in the rewritten line; a field that itself holds it is
+# recovered group by group instead.
+FIELD_SEPARATOR = "\u0000"
+
 # Output names of the nine groups, in group order.
 LOG_FIELDS = ("ip_address", "client_identd", "user_id", "date_time", "method",
               "endpoint", "protocol", "response_code", "content_size")
@@ -39,6 +48,13 @@ def is_parsed(line: Column | str) -> Column:
     return content_size(line).isNotNull()
 
 
+def rewrite_fields(line: Column | str) -> Column:
+    """The line rewritten as its nine groups joined by ``FIELD_SEPARATOR``; an
+    unparsed line comes back unchanged."""
+    template = FIELD_SEPARATOR.join(f"${i}" for i in range(1, 10))
+    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, LOG_LINE_PATTERN, template)
+
+
 def log_columns(line: Column | str) -> list[Column]:
     """The nine typed fields of a parsed line, named as in ``LOG_FIELDS``."""
     cols = [log_group(line, i + 1).alias(name) for i, name in enumerate(LOG_FIELDS[:7])]

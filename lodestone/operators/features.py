@@ -87,14 +87,19 @@ def hashing_tf(num_features: int, input_col: str = "tokens", output_col: str = "
 
 
 def sparse_counts(df: DataFrame, vector_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A count vector as ascending non-zero ``buckets``, their ``counts`` and the ``total``."""
-    dense = vector_to_array(F.col(vector_col))
-    pairs = F.filter(F.transform(dense, lambda x, i: F.struct(i.alias("b"), x.alias("c"))),
-                     lambda s: s["c"] != 0)
-    return (df.select(*keep, pairs.alias("p"))
-            .select(*keep, F.col("p.b").cast("array<int>").alias("buckets"),
-                    F.col("p.c").alias("counts"),
-                    F.aggregate(F.col("p.c"), F.lit(0.0), lambda acc, x: acc + x).alias("total")))
+    """A count vector as ascending non-zero ``buckets``, their ``counts`` and the ``total``.
+
+    Counts come from ``array_remove`` of the zeros (codegen'd); the bucket list
+    filters a plain index sequence, the cheapest form of the lambda.
+    """
+    dense = df.select(*keep, vector_to_array(F.col(vector_col)).alias("_d"))
+    size = F.size("_d")
+    buckets = F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.element_at("_d", i + 1) != 0)
+    counts = F.array_remove("_d", 0.0)
+    return (dense.select(*keep, F.when(size > 0, buckets).otherwise(F.array().cast("array<int>")).alias("buckets"),
+                         counts.alias("counts"))
+            .select(*keep, "buckets", "counts",
+                    F.aggregate("counts", F.lit(0.0), lambda acc, x: acc + x).alias("total")))
 
 
 def labelled_columns(df: DataFrame, label_col: str = "_c0", file_col: str = "_c1") -> DataFrame:

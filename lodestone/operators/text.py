@@ -34,10 +34,17 @@ def top_words(lines: DataFrame, k: int = 100, text_col: str = "text") -> DataFra
     return top.select("word", "count", rank.cast("int").alias("rank"))
 
 
-def approx_distinct_words(lines: DataFrame, text_col: str = "text", rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_words(lines: DataFrame, text_col: str = "text", lg_nom_entries: int = 16) -> DataFrame:
+    """Estimated number of distinct words, empty token included.
+
+    A theta sketch (exact below ``2**lg_nom_entries`` words, about 0.4%
+    standard error above at the default) merges map-side, so the shuffle
+    carries one small sketch per task. The sketch ignores empty strings, so
+    every word gets a one-character prefix first and the empty token counts too.
+    """
     words = lines.select(F.explode(tf.whitespace_tokens(text_col)).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).alias("words"))
+    words = words.select(F.concat(F.lit("w"), F.col("word")).alias("word"))
+    return words.agg(F.theta_sketch_estimate(F.theta_sketch_agg("word", lg_nom_entries)).alias("words"))
 
 
 def clean_text(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("passage",)) -> DataFrame:

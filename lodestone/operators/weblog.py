@@ -19,10 +19,27 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", keep: tuple[str, .
     """Parse lines into nine typed fields, dropping lines that do not match.
 
     ``keep`` names input columns carried through unchanged (the line id by default).
+
+    The pattern runs once per line: a projection rewrites the line into its
+    fields, the next one splits them, and a generator emits only the parsed
+    rows. There is no Filter node, so the optimizer cannot copy the regex into
+    a pushed-down predicate and run it again.
     """
     kept = [c for c in keep if c in logs.columns]
-    return (logs.where(wl.is_parsed(line_col))
-            .select(*kept, *wl.log_columns(line_col)))
+    line = F.col(line_col)
+    rewritten = logs.select(*kept, line.alias("_line"), wl.rewrite_fields(line).alias("_out"))
+    split = rewritten.select(*kept, "_line", F.when(F.col("_out") != F.col("_line"),
+                                                    F.split("_out", wl.FIELD_SEPARATOR, -1)).alias("_p"))
+    whole = F.size("_p") == len(wl.LOG_FIELDS)
+
+    def field(i: int) -> F.Column:
+        return F.when(whole, F.get("_p", i)).otherwise(wl.log_group("_line", i + 1))
+
+    row = F.struct(*[field(i).alias(n) for i, n in enumerate(wl.LOG_FIELDS[:7])],
+                   field(7).try_cast("int").alias("response_code"),
+                   field(8).try_cast("bigint").alias("content_size"))
+    rows = split.select(*kept, F.when(F.col("_p").isNotNull(), row).alias("_r"))
+    return rows.select(*kept, F.inline(F.filter(F.array("_r"), lambda r: r["content_size"].isNotNull())))
 
 
 def drop_unparsed(logs: DataFrame, line_col: str = "line") -> DataFrame:
@@ -87,23 +104,65 @@ def top_endpoints(parsed: DataFrame, k: int = 25) -> DataFrame:
     return top.select("endpoint", "count", rank.cast("int").alias("rank"))
 
 
+def _report_rows(parsed: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
+    """One grouping-sets aggregation: a count per group of each named key set
+    and the size figures, with ``grouping_id`` telling the sets apart.
+
+    Every report shares one scan, one parse and one shuffle; the branches
+    below read the same aggregate (the exchange is reused).
+    """
+    keys = sorted({k for ks in sets.values() for k in ks})
+    return (parsed.groupingSets([list(ks) for ks in sets.values()], *keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("s"),
+                 F.avg("content_size").alias("avg_size"), F.max("content_size").alias("max_size"),
+                 F.min("content_size").alias("min_size"), F.grouping_id().alias("g")))
+
+
+def _branch(agg: DataFrame, gid: int) -> DataFrame:
+    """Rows of one grouping set of the shared aggregate.
+
+    The test reads the count and every size figure, so the optimizer can
+    neither push it into the branch's Expand (a predicate on grouping columns
+    alone would be) nor prune different aggregate columns per branch. All
+    branches then keep one identical subplan, whose exchange runs once and is
+    reused, and the log is scanned and parsed a single time. Groups always
+    have ``n > 0``, so the test is exactly ``g == gid``.
+    """
+    figures = F.col("s") + F.col("avg_size") + F.col("max_size") + F.col("min_size")
+    tag = F.when(F.col("n") > 0, F.col("g")).when(figures.isNotNull(), F.lit(-1))
+    return agg.where(tag == gid)
+
+
+def _gid(keys: list[str], grouped: list[str]) -> int:
+    """``grouping_id`` of a set: bit i (most significant first) is 1 when key i is not grouped."""
+    value = 0
+    for k in keys:
+        value = (value << 1) | (0 if k in grouped else 1)
+    return value
+
+
 def access_log_report(logs: DataFrame, line_col: str = "line", top_k: int = 25,
                       client_threshold: int = 250) -> DataFrame:
     """One long table of the Dataset-style report: methods, top endpoints,
     frequent clients and four size figures, as (report, item, value double)."""
     parsed = parse_access_log(logs, line_col, keep=()).select("method", "endpoint", "ip_address", "content_size")
-    methods = method_counts(parsed).select(F.lit("method").alias("report"), F.col("method").alias("item"),
-                                           F.col("count").cast("double").alias("value"))
-    tops = top_endpoints(parsed, top_k).select(F.lit("top_endpoint"), F.col("endpoint"),
-                                               F.col("count").cast("double"))
-    clients = frequent_clients(parsed, client_threshold).select(F.lit("frequent_client"), F.col("ip_address"),
-                                                                F.col("count").cast("double"))
-    sizes = content_size_stats(parsed).selectExpr(
+    sets = {"method": ["method"], "endpoint": ["endpoint"], "client": ["ip_address"], "total": []}
+    keys = sorted({k for ks in sets.values() for k in ks})
+    agg = _report_rows(parsed, sets)
+    g = {name: _gid(keys, ks) for name, ks in sets.items()}
+    out = "report string, item string, value double"
+    methods = _branch(agg, g["method"]).select(
+        F.lit("method").alias("report"), F.col("method").alias("item"), F.col("n").cast("double").alias("value"))
+    tops = (_branch(agg, g["endpoint"]).orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
+            .select(F.lit("top_endpoint"), "endpoint", F.col("n").cast("double")))
+    clients = (_branch(agg, g["client"]).where(F.col("n") > client_threshold)
+               .select(F.lit("frequent_client"), "ip_address", F.col("n").cast("double")))
+    sizes = _branch(agg, g["total"]).selectExpr(
         "stack(4, 'size_avg', avg_size, 'size_max', CAST(max_size AS DOUBLE),"
-        " 'size_min', CAST(min_size AS DOUBLE), 'size_sum', CAST(sum_size AS DOUBLE)) AS (report, value)")
-    sizes = sizes.select("report", F.lit(None).cast("string").alias("item"), "value")
-    return methods.unionByName(tops.toDF(*methods.columns)).unionByName(clients.toDF(*methods.columns)) \
-        .unionByName(sizes.toDF(*methods.columns))
+        " 'size_min', CAST(min_size AS DOUBLE), 'size_sum', CAST(s AS DOUBLE)) AS (report, value)")
+    sizes = sizes.select("report", F.lit(None).cast("string"), "value")
+    cols = [c.split()[0] for c in out.split(", ")]
+    return methods.unionByName(tops.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(sizes.toDF(*cols))
 
 
 def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int = 10,
@@ -113,15 +172,22 @@ def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int =
     the first addresses with many requests and the top endpoints, as
     (report, item, value bigint)."""
     parsed = parse_access_log(logs, line_col, keep=()).select("response_code", "endpoint", "ip_address", "content_size")
-    sizes = content_size_int_stats(parsed).selectExpr(
-        "stack(3, 'size_avg_int', avg_size, 'size_min', min_size, 'size_max', max_size) AS (report, value)")
+    sets = {"status": ["response_code"], "endpoint": ["endpoint"], "client": ["ip_address"], "total": []}
+    keys = sorted({k for ks in sets.values() for k in ks})
+    agg = _report_rows(parsed, sets)
+    g = {name: _gid(keys, ks) for name, ks in sets.items()}
+    cols = ["report", "item", "value"]
+    sizes = _branch(agg, g["total"]).selectExpr(
+        "stack(3, 'size_avg_int', CASE WHEN n > 0 THEN s div n END, 'size_min', min_size,"
+        " 'size_max', max_size) AS (report, value)")
     sizes = sizes.select("report", F.lit(None).cast("string").alias("item"), F.col("value").cast("bigint"))
-    codes = response_code_counts(parsed, max_codes).select(F.lit("status"), F.col("response_code").cast("string"),
-                                                           F.col("count"))
-    clients = frequent_clients(parsed, client_threshold, client_limit).select(
-        F.lit("client"), F.col("ip_address"), F.lit(None).cast("bigint"))
-    tops = top_endpoints(parsed, top_k).select(F.lit("top_endpoint"), F.col("endpoint"), F.col("count"))
-    cols = sizes.columns
+    codes = (_branch(agg, g["status"]).orderBy("response_code").limit(max_codes)
+             .select(F.lit("status"), F.col("response_code").cast("string"), F.col("n")))
+    clients = (_branch(agg, g["client"]).where(F.col("n") > client_threshold)
+               .orderBy("ip_address").limit(client_limit)
+               .select(F.lit("client"), "ip_address", F.lit(None).cast("bigint")))
+    tops = (_branch(agg, g["endpoint"]).orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
+            .select(F.lit("top_endpoint"), "endpoint", F.col("n")))
     return sizes.unionByName(codes.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(tops.toDF(*cols))
 
 

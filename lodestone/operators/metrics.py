@@ -88,7 +88,7 @@ def rmse_value(df: DataFrame, label_col: str = "rating", prediction_col: str = "
     return _metric_value(rmse(df, label_col, prediction_col))
 
 
-# Reference SQL (DuckDB) over a view ``scored`` (label, prediction).
+# Expected-result SQL (DuckDB) over a view ``scored`` (label, prediction).
 CONFUSION_MATRIX_SQL = "SELECT label, prediction, count(*) AS count FROM scored GROUP BY label, prediction"
 CLASS_PRECISION_SQL = """
 WITH c AS (SELECT label AS class FROM scored UNION SELECT prediction FROM scored)

@@ -49,7 +49,7 @@ def purchase_stats_sql(spark: SparkSession, parsed: DataFrame, view: str = "buyi
     return sql_over_views(spark, {view: parsed}, PURCHASE_STATS_QUERY.format(view=view))
 
 
-# Reference SQL (DuckDB): invalid JSON bodies count as rows of nulls.
+# Expected-result SQL (DuckDB): invalid JSON bodies count as rows of nulls.
 PURCHASE_STATS_SQL = """
 WITH j AS (SELECT CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS b
            FROM purchase_events)

@@ -193,7 +193,7 @@ def recommendation_report(ratings: DataFrame, movies: DataFrame, model: ALSModel
             .select("user_id", F.coalesce("recommendations", empty).alias("recommendations")))
 
 
-# Reference SQL (DuckDB) over the raw line tables.
+# Expected-result SQL (DuckDB) over the raw line tables.
 _RATING_FIELDS = "string_split(regexp_replace(line, '(::)+$', ''), '::')"
 PARSE_RATINGS_SQL = f"""
 SELECT line_id, CAST(f[1] AS INTEGER) AS user_id, CAST(f[2] AS INTEGER) AS movie_id,

@@ -77,7 +77,7 @@ def tokenize(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("pa
     return df.select(*kept, tf.ml_tokens(text_col).alias(out_col))
 
 
-# Reference SQL (DuckDB). Tokens follow Java's split: trailing white space
+# Expected-result SQL (DuckDB). Tokens follow Java's split: trailing white space
 # removed first, an empty line one empty token, an all-blank line none.
 _WS = r"[ \t\n\x0B\f\r]"
 

@@ -191,6 +191,25 @@ def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int =
     return sizes.unionByName(codes.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(tops.toDF(*cols))
 
 
+def request_time_utc(date_time: F.Column) -> F.Column:
+    """The request time as a UTC ``timestamp_ntz``, the line's own offset applied.
+
+    Times like ``10/Mar/2026:3:18:11 -0500`` (one-digit hours included) parse;
+    anything else gives null. The result does not depend on the session time zone.
+    """
+    text = F.regexp_replace(date_time, r"\s", " ")
+    instant = F.try_to_timestamp(text, F.lit("d/MMM/yyyy:H:mm:ss Z"))
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+
+
+def hourly_requests(parsed: DataFrame) -> DataFrame:
+    """Parsed requests per UTC hour (``hour`` is the hour's start); times that do
+    not parse form a null hour. One partial aggregate per task, then one shuffle."""
+    t = request_time_utc(F.col("date_time"))
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return parsed.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def approx_distinct_clients(parsed: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct client addresses per status code.
 
@@ -245,7 +264,7 @@ def approx_top_endpoints(parsed: DataFrame, share: float = 0.01) -> DataFrame:
     return heavy_hitters(parsed, "endpoint", share, share * 0.9, share * 0.1, "endpoint")
 
 
-# Reference SQL (DuckDB) over a view ``access_log``: the parsed lines.
+# Expected-result SQL (DuckDB) over a view ``access_log``: the parsed lines.
 # RE2 classes are spelled out because its \s lacks the vertical tab.
 _WS = r"[ \t\n\x0B\f\r]"
 _NS = r"[^ \t\n\x0B\f\r]"

@@ -156,6 +156,7 @@ def cover_type_trees_job(spark: SparkSession, folder: str) -> cl.JobResult:
     reports["tuned_tree_shape"] = spark.createDataFrame(
         [(tree.depth, tree.numNodes, tree.getImpurity())], "depth int, num_nodes int, impurity string")
     reports["tree_grid"], reports["forest_grid"] = tuned_tree.grid, tuned_forest.grid
+    train.unpersist()
     return cl.JobResult(rows, reports, models)
 
 
@@ -163,7 +164,7 @@ def cover_type_trees(spark: SparkSession, folder: str) -> DataFrame:
     return cover_type_trees_job(spark, folder).result
 
 
-# Reference SQL (DuckDB) for Naive Bayes with smoothing 1 over the lens cases.
+# Expected-result SQL (DuckDB) for Naive Bayes with smoothing 1 over the lens cases.
 _F = [f"f{i}" for i in range(9)]
 _NB_PARAMS = (
     "WITH c AS (SELECT label, count(*) AS n, " + ", ".join(f"sum({f}) AS s{i}" for i, f in enumerate(_F))

@@ -54,7 +54,7 @@ def write_run_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, f"{run}/txt")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 DIRECT_TXT_WORD_COUNT_SQL = WORD_COUNT_SQL.replace(
     "FROM corpus_lines", "FROM corpus_lines WHERE regexp_matches(path, '^[^/]+/[^/]+/[^/]+\\.txt$')")
 WRITE_RUN_TEXT_SQL = f"SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS value FROM ({DIRECT_TXT_WORD_COUNT_SQL})"

@@ -42,7 +42,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 ASSEMBLE_FEATURES_SQL = (
     "SELECT sample_id, [" + ", ".join(f"f{i}" for i in range(54)) + "]::DOUBLE[] AS features, label "
     "FROM cover_samples WHERE " + " AND ".join(f"f{i} IS NOT NULL" for i in range(54)))

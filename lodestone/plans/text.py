@@ -73,7 +73,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("passage", F.col("class_idx").alias("index"), F.col("class_idx_vec").alias("indicator"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 INDEX_STRINGS_SQL = """
 SELECT value, frequency, (row_number() OVER (ORDER BY frequency DESC, value) - 1)::DOUBLE AS index
 FROM (SELECT class AS value, count(*) AS frequency FROM passages WHERE class IS NOT NULL GROUP BY class)

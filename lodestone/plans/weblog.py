@@ -75,3 +75,8 @@ def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_top_endpoints(_parsed(spark, folder))
+
+
+def hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed requests per UTC hour of their logged time."""
+    return ops.hourly_requests(_parsed(spark, folder).select("date_time"))

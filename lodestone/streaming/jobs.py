@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestone.functions import text as tf
 from lodestone.functions.mail import mail_text_udf
-from lodestone.functions.weblog import is_parsed, log_group
 from lodestone.operators import purchases
+from lodestone.operators.weblog import parse_access_log
 from lodestone.session import ship_package
 from lodestone.sources.readers import PURCHASE_SCHEMA
 
@@ -76,12 +76,12 @@ def read_changelog(spark: SparkSession, out_path: str, keys: Sequence[str], valu
 
 def status_counts(lines: DataFrame) -> DataFrame:
     """Running request counts per status code over parsed lines."""
-    parsed = lines.where(is_parsed("line")).select(log_group("line", 8).try_cast("int").alias("response_code"))
+    parsed = parse_access_log(lines, keep=()).select("response_code")
     return parsed.groupBy("response_code").agg(F.count(F.lit(1)).alias("count"))
 
 
 def endpoint_counts(lines: DataFrame) -> DataFrame:
-    parsed = lines.where(is_parsed("line")).select(log_group("line", 6).alias("endpoint"))
+    parsed = parse_access_log(lines, keep=()).select("endpoint")
     return parsed.groupBy("endpoint").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -91,3 +91,25 @@ def test_approximations_within_bounds(spark, sf_mid):
     for e, c in got.items():
         assert abs(c - counts[e]) <= 0.001 * n
     parsed.unpersist()
+
+
+def test_hourly_requests_match_python_parse(spark, sf_mid):
+    from datetime import datetime, timezone
+    parsed = q.parse_access_log(spark, sf_mid).select("date_time").collect()
+    expected = {}
+    for r in parsed:
+        text = r.date_time.replace("\t", " ")
+        try:
+            t = datetime.strptime(text, "%d/%b/%Y:%H:%M:%S %z").astimezone(timezone.utc)
+            key = t.replace(minute=0, second=0, tzinfo=None)
+        except ValueError:
+            key = None
+        expected[key] = expected.get(key, 0) + 1
+    got = {r.hour: r["count"] for r in q.hourly_requests(spark, sf_mid).collect()}
+    assert got == expected
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        again = {r.hour: r["count"] for r in q.hourly_requests(spark, sf_mid).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert again == expected

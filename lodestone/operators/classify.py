@@ -175,6 +175,12 @@ def tune_trees(spark: SparkSession, train: DataFrame, make, key_col: str = "samp
     return TreeSearch(grid_df, model)
 
 
+def tree_shape(spark: SparkSession, model) -> DataFrame:
+    """(depth, num_nodes, impurity) of a fitted decision tree."""
+    return spark.createDataFrame([(model.depth, model.numNodes, model.getImpurity())],
+                                 "depth int, num_nodes int, impurity string")
+
+
 def cover_frames(cover: DataFrame, feature_cols: Sequence[str], share: float = 0.8,
                  seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """Assembled (sample_id, features, label) train and test sides; rows with a null feature drop."""

@@ -164,8 +164,15 @@ def recommend_for_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     return flatten_recommendations(model.recommendForAllUsers(n))
 
 
-def known_users(ratings: DataFrame, user_ids: Sequence[int] = DEFAULT_USERS) -> DataFrame:
-    """The requested ids that occur as a rating's user."""
+def known_users(ratings: DataFrame, user_ids: Sequence[int] | DataFrame = DEFAULT_USERS) -> DataFrame:
+    """The requested ids that occur as a rating's user.
+
+    A short list becomes an ``IN`` filter evaluated before the distinct; a table
+    of ids (column ``user_id``) is matched with a left-semi join instead, so a
+    long request list is never built into the plan.
+    """
+    if isinstance(user_ids, DataFrame):
+        return ratings.select("user_id").join(user_ids.select("user_id").distinct(), "user_id", "left_semi").distinct()
     return ratings.where(F.col("user_id").isin(list(user_ids))).select("user_id").distinct()
 
 

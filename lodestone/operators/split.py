@@ -19,3 +19,10 @@ def assign_sides(df: DataFrame, tbl: str, key: Column, share: float, seed: int =
     """(tbl, row_key, side) for every row, repeats kept."""
     return df.select(F.lit(tbl).alias("tbl"), key.cast("string").alias("row_key"),
                      F.when(is_train(key, share, seed), "train").otherwise("test").alias("side"))
+
+
+def split_random(df: DataFrame, share: float, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """(train, test) by ``randomSplit`` for tables without a key. Unlike the key
+    hash, which rows land where depends on the input partitioning."""
+    train, test = df.randomSplit([share, 1.0 - share], seed)
+    return train, test

@@ -125,9 +125,16 @@ def _forest_maker(impurity, max_bins, max_depth):
     return cl.random_forest(15, impurity, max_depth, max_bins)
 
 
-def tune_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+def tune_decision_tree_job(spark: SparkSession, folder: str) -> cl.JobResult:
+    """The 8-point tree search: the grid, the chosen model refitted on all training
+    rows, and that model's depth, node count and impurity."""
     train, _ = _cover(spark, folder)
-    return cl.tune_trees(spark, train, _tree_maker).grid
+    search = cl.tune_trees(spark, train, _tree_maker)
+    return cl.JobResult(search.grid, {"shape": cl.tree_shape(spark, search.model)}, {"tree": search.model})
+
+
+def tune_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return tune_decision_tree_job(spark, folder).result
 
 
 def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,9 +159,7 @@ def cover_type_trees_job(spark: SparkSession, folder: str) -> cl.JobResult:
         rows = summary if rows is None else rows.unionByName(summary)
         reports[f"{name}_confusion_matrix"] = metrics.confusion_matrix(scored)
         reports[f"{name}_precision"] = metrics.class_precision(scored)
-    tree = tuned_tree.model
-    reports["tuned_tree_shape"] = spark.createDataFrame(
-        [(tree.depth, tree.numNodes, tree.getImpurity())], "depth int, num_nodes int, impurity string")
+    reports["tuned_tree_shape"] = cl.tree_shape(spark, tuned_tree.model)
     reports["tree_grid"], reports["forest_grid"] = tuned_tree.grid, tuned_forest.grid
     train.unpersist()
     return cl.JobResult(rows, reports, models)

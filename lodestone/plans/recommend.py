@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodestone.operators import metrics
 from lodestone.operators import recommend as rec
 from lodestone.operators.classify import JobResult
+from lodestone.session import shared_dir
 from lodestone.sources.tables import read_table
 
 
@@ -21,6 +22,7 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, folder: str):
+    shared_dir(spark)  # ALS checkpoints its factor lineage there every 10 rounds
     ratings = _ratings(spark, folder)
     train, test = rec.split_ratings(ratings, 0.9)
     return ratings, train, test, rec.fit_als(train)

@@ -53,3 +53,10 @@ def test_assembler_drops_null_rows(spark):
 def test_hashing_requires_columns(spark):
     with pytest.raises(ValueError):
         features.string_indexer([])
+
+
+def test_random_split_is_disjoint_and_whole(spark):
+    df = spark.range(1000)
+    train, test = split.split_random(df, 0.75)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0

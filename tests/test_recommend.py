@@ -80,3 +80,10 @@ def test_tune_als_picks_lowest_rmse(spark, sf_mid):
     assert len(grid) == 2 and sum(r.chosen for r in grid) == 1
     assert [r for r in grid if r.chosen][0].rmse == min(r.rmse for r in grid)
     assert result.model.rank == [r for r in grid if r.chosen][0]["rank"]
+
+
+def test_known_users_from_a_table(spark):
+    ratings = rec.parse_ratings(_lines(spark, ["1::2::3::4", "1::3::3::4", "5::2::1::9"]))
+    ids = spark.createDataFrame([(1,), (1,), (7,)], "user_id int")
+    assert [r.user_id for r in rec.known_users(ratings, ids).collect()] == [1]
+    assert sorted(r.user_id for r in rec.known_users(ratings, [5, 1, 9]).collect()) == [1, 5]

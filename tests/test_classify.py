@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lodestone.operators import classify as cl
 from lodestone.plans import classify as q
 
-from conftest import assert_same
+from tests.support import assert_same
 
 
 def test_naive_bayes_formula(spark):

@@ -5,7 +5,7 @@ from lodestone.functions.split import split_bucket
 from lodestone.operators import features, split
 from lodestone.plans import features as q
 
-from conftest import assert_same
+from tests.support import assert_same
 
 
 def test_one_hot_keeps_last_slot_and_decodes(spark):

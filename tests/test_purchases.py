@@ -2,7 +2,7 @@ from lodestone.operators import purchases as ops
 from lodestone.plans import purchases as q
 from lodestone.sources.readers import read_json
 
-from conftest import assert_same, rows_of
+from tests.support import assert_same, rows_of
 
 
 def test_purchase_report_against_sql(spark, sf_mid, data_root):

@@ -5,7 +5,7 @@ from lodestone.operators import metrics
 from lodestone.operators import recommend as rec
 from lodestone.plans import recommend as q
 
-from conftest import assert_same
+from tests.support import assert_same
 
 
 def _lines(spark, lines):

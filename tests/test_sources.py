@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodestone.plans import exports, wordcount
 from lodestone.sources import readers, writers
 
-from conftest import rows_of
+from tests.support import rows_of
 
 
 def _write(path, name, text):
@@ -90,7 +90,7 @@ def test_run_text_makes_new_folders(spark, tmp_path):
 
 
 def test_export_queries_against_sql(spark, sf_mid):
-    from conftest import assert_same
+    from tests.support import assert_same
     from lodestone.operators import purchases, weblog
     assert_same(exports.write_json(spark, sf_mid), purchases.PURCHASE_STATS_SQL, sf_mid)
     assert_same(exports.write_parquet(spark, sf_mid), weblog.PARSED_LOG_SQL, sf_mid)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from lodestone.operators import purchases, text, weblog
 from lodestone.streaming import jobs
 
-from conftest import rows_of
+from tests.support import rows_of
 
 
 def _two_halves(spark, df, key, root):

@@ -6,7 +6,7 @@ from lodestone.operators import features
 from lodestone.operators import text as ops
 from lodestone.plans import text as q
 
-from conftest import assert_same
+from tests.support import assert_same
 
 
 def _one(spark, values, schema="text string"):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from lodestone.operators import weblog as ops
 from lodestone.plans import weblog as q
 
-from conftest import assert_same, rows_of
+from tests.support import assert_same, rows_of
 
 
 def _lines(spark, lines):

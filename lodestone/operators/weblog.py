@@ -108,8 +108,9 @@ def _report_rows(parsed: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
     """One grouping-sets aggregation: a count per group of each named key set
     and the size figures, with ``grouping_id`` telling the sets apart.
 
-    Every report shares one scan, one parse and one shuffle; the branches
-    below read the same aggregate (the exchange is reused).
+    Every report shares one scan, one parse and one shuffle. Each branch builds
+    this same plan afresh (so all branches canonicalise alike) and Spark runs
+    the exchange once and reuses it for the others.
     """
     keys = sorted({k for ks in sets.values() for k in ks})
     return (parsed.groupingSets([list(ks) for ks in sets.values()], *keys)
@@ -148,16 +149,18 @@ def access_log_report(logs: DataFrame, line_col: str = "line", top_k: int = 25,
     parsed = parse_access_log(logs, line_col, keep=()).select("method", "endpoint", "ip_address", "content_size")
     sets = {"method": ["method"], "endpoint": ["endpoint"], "client": ["ip_address"], "total": []}
     keys = sorted({k for ks in sets.values() for k in ks})
-    agg = _report_rows(parsed, sets)
     g = {name: _gid(keys, ks) for name, ks in sets.items()}
+
+    def agg_of(name: str) -> DataFrame:
+        return _branch(_report_rows(parsed, sets), g[name])
     out = "report string, item string, value double"
-    methods = _branch(agg, g["method"]).select(
+    methods = agg_of("method").select(
         F.lit("method").alias("report"), F.col("method").alias("item"), F.col("n").cast("double").alias("value"))
-    tops = (_branch(agg, g["endpoint"]).orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
+    tops = (agg_of("endpoint").orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
             .select(F.lit("top_endpoint"), "endpoint", F.col("n").cast("double")))
-    clients = (_branch(agg, g["client"]).where(F.col("n") > client_threshold)
+    clients = (agg_of("client").where(F.col("n") > client_threshold)
                .select(F.lit("frequent_client"), "ip_address", F.col("n").cast("double")))
-    sizes = _branch(agg, g["total"]).selectExpr(
+    sizes = agg_of("total").selectExpr(
         "stack(4, 'size_avg', avg_size, 'size_max', CAST(max_size AS DOUBLE),"
         " 'size_min', CAST(min_size AS DOUBLE), 'size_sum', CAST(s AS DOUBLE)) AS (report, value)")
     sizes = sizes.select("report", F.lit(None).cast("string"), "value")
@@ -174,19 +177,21 @@ def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int =
     parsed = parse_access_log(logs, line_col, keep=()).select("response_code", "endpoint", "ip_address", "content_size")
     sets = {"status": ["response_code"], "endpoint": ["endpoint"], "client": ["ip_address"], "total": []}
     keys = sorted({k for ks in sets.values() for k in ks})
-    agg = _report_rows(parsed, sets)
     g = {name: _gid(keys, ks) for name, ks in sets.items()}
+
+    def agg_of(name: str) -> DataFrame:
+        return _branch(_report_rows(parsed, sets), g[name])
     cols = ["report", "item", "value"]
-    sizes = _branch(agg, g["total"]).selectExpr(
+    sizes = agg_of("total").selectExpr(
         "stack(3, 'size_avg_int', CASE WHEN n > 0 THEN s div n END, 'size_min', min_size,"
         " 'size_max', max_size) AS (report, value)")
     sizes = sizes.select("report", F.lit(None).cast("string").alias("item"), F.col("value").cast("bigint"))
-    codes = (_branch(agg, g["status"]).orderBy("response_code").limit(max_codes)
+    codes = (agg_of("status").orderBy("response_code").limit(max_codes)
              .select(F.lit("status"), F.col("response_code").cast("string"), F.col("n")))
-    clients = (_branch(agg, g["client"]).where(F.col("n") > client_threshold)
+    clients = (agg_of("client").where(F.col("n") > client_threshold)
                .orderBy("ip_address").limit(client_limit)
                .select(F.lit("client"), "ip_address", F.lit(None).cast("bigint")))
-    tops = (_branch(agg, g["endpoint"]).orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
+    tops = (agg_of("endpoint").orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
             .select(F.lit("top_endpoint"), "endpoint", F.col("n")))
     return sizes.unionByName(codes.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(tops.toDF(*cols))
 

@@ -145,13 +145,14 @@ class TreeSearch:
 
 def tune_trees(spark: SparkSession, train: DataFrame, make, key_col: str = "sample_id",
                outer_share: float = 0.8, inner_share: float = 0.8, seed: int = DEFAULT_SEED,
-               grid: dict | None = None, parallelism: int = 4) -> TreeSearch:
+               grid: dict | None = None, parallelism: int | None = None) -> TreeSearch:
     """Grid search by weighted F1 on a second hash split of the training rows.
 
     ``train`` holds ``features`` and ``label``; ``make(impurity, max_bins,
     max_depth)`` builds an estimator. Validation rows are the training
     buckets at or above ``outer_share * inner_share``, so test rows are never
-    seen. Fits run ``parallelism`` at a time over one persisted copy; the best
+    seen. Fits run ``parallelism`` at a time (every grid point at once, up to 8, by
+    default) over one persisted copy; the best
     point (first in grid order on ties) is refitted on all training rows.
     """
     g = grid or TREE_GRID
@@ -165,7 +166,8 @@ def tune_trees(spark: SparkSession, train: DataFrame, make, key_col: str = "samp
         model = make(*point).fit(inner)
         return metrics.weighted_f1_value(model.transform(valid))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(points), 8)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         scores = list(pool.map(score, points))
     best = max(range(len(points)), key=lambda i: (-1.0 if scores[i] is None else scores[i], -i))
     rows = [(imp, bins, depth, s, i == best) for i, ((imp, bins, depth), s) in enumerate(zip(points, scores))]

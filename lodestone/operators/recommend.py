@@ -113,11 +113,12 @@ class SearchResult:
 def tune_als(spark: SparkSession, train: DataFrame, ranks: Sequence[int] = (4, 8),
              max_iters: Sequence[int] = (10, 15), reg_params: Sequence[float] = (0.1, 0.05),
              inner_share: float = 0.9, outer_share: float = 0.9, seed: int = DEFAULT_SEED,
-             parallelism: int = 4) -> SearchResult:
+             parallelism: int | None = None) -> SearchResult:
     """Grid search by validation RMSE on a second hash split of the training rows.
 
     The validation part is the top ``1 - inner_share`` of the training buckets,
-    so the search never sees test rows. Fits run ``parallelism`` at a time; the
+    so the search never sees test rows. Fits run ``parallelism`` at a time (every
+    grid point at once, up to 8, by default); the
     winner is refitted on all training rows.
     """
     key = rating_key(train)
@@ -132,7 +133,8 @@ def tune_als(spark: SparkSession, train: DataFrame, ranks: Sequence[int] = (4, 8
         model = fit_als(inner, r, m, g, seed)
         return metrics.rmse_value(model.transform(valid), "rating", "prediction")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(points), 8)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         scores = list(pool.map(score, points))
     best = min(range(len(points)), key=lambda i: (float("inf") if scores[i] is None else scores[i], i))
     rows = [(r, m, float(g), None if s is None else float(s), i == best)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,10 +149,16 @@ def cover_type_trees_job(spark: SparkSession, folder: str) -> cl.JobResult:
     plus each model's confusion matrix and precision, and the tuned tree's shape."""
     train, test = _cover(spark, folder)
     train = train.persist()
-    tuned_tree = cl.tune_trees(spark, train, _tree_maker)
-    tuned_forest = cl.tune_trees(spark, train, _forest_maker)
-    models = {"decision_tree": cl.decision_tree().fit(train), "tuned_decision_tree": tuned_tree.model,
-              "random_forest": cl.random_forest().fit(train), "tuned_random_forest": tuned_forest.model}
+    # The four model builds are independent Spark jobs; running them side by
+    # side keeps the executors busy between the small jobs each fit issues.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        tree_search = pool.submit(cl.tune_trees, spark, train, _tree_maker)
+        forest_search = pool.submit(cl.tune_trees, spark, train, _forest_maker)
+        tree = pool.submit(cl.decision_tree().fit, train)
+        forest = pool.submit(cl.random_forest().fit, train)
+        tuned_tree, tuned_forest = tree_search.result(), forest_search.result()
+        models = {"decision_tree": tree.result(), "tuned_decision_tree": tuned_tree.model,
+                  "random_forest": forest.result(), "tuned_random_forest": tuned_forest.model}
     rows, reports = None, {}
     for name, model in models.items():
         scored = cl.scored_rows(model, test)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,9 @@ def als_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_als(spark: SparkSession, folder: str) -> DataFrame:
-    _, train, _, _ = _fit(spark, folder)
+    """The 8-point search over the training side; one row per grid point."""
+    shared_dir(spark)
+    train, _ = rec.split_ratings(_ratings(spark, folder), 0.9)
     return rec.tune_als(spark, train).grid
 
 
@@ -76,9 +79,15 @@ def movie_recommender_job(spark: SparkSession, folder: str, user_ids: Sequence[i
                           n: int = 10) -> JobResult:
     """Parse, split 90/10, fit ALS, report test RMSE over seen pairs, the 8-point search
     and ``n`` titled recommendations for each requested user."""
-    ratings, train, test, model = _fit(spark, folder)
+    shared_dir(spark)
+    ratings = _ratings(spark, folder)
+    train, test = rec.split_ratings(ratings, 0.9)
+    # The fit and the search are independent; they run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = pool.submit(rec.fit_als, train)
+        searched = pool.submit(rec.tune_als, spark, train)
+        model, search = fitted.result(), searched.result()
     report = rec.recommendation_report(ratings, _movies(spark, folder), model, user_ids, n)
-    search = rec.tune_als(spark, train)
     return JobResult(report, {"rmse": metrics.rmse(rec.predict(model, test)), "grid": search.grid},
                      {"als": model, "tuned_als": search.model})
 

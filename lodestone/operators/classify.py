@@ -7,6 +7,7 @@ distributed histograms for trees); only the fitted model lives on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -57,7 +58,6 @@ class TabularNaiveBayes:
         """(label, prior, weights): exp of the fitted log priors and log feature weights."""
         nb = self.model.stages[-1]
         pi, theta = nb.pi.toArray(), nb.theta.toArray()
-        import math
         rows = [(i, math.exp(pi[i]), [math.exp(v) for v in theta[i]]) for i in range(len(pi))]
         params = spark.createDataFrame(rows, "_class int, prior double, weights array<double>")
         return (params.join(self.classes, "_class")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestone.functions.split import DEFAULT_SEED, is_train
+from lodestone.functions.split import DEFAULT_SEED, is_train, split_bucket
 from lodestone.operators import metrics
 
 DEFAULT_USERS = (456, 234, 101, 23)
@@ -122,7 +122,6 @@ def tune_als(spark: SparkSession, train: DataFrame, ranks: Sequence[int] = (4, 8
     winner is refitted on all training rows.
     """
     key = rating_key(train)
-    from lodestone.functions.split import split_bucket
     cut = int(round(outer_share * inner_share * 10000))
     data = train.select("user_id", "movie_id", "rating", split_bucket(key, seed).alias("_b")).persist()
     inner, valid = data.where(F.col("_b") < cut), data.where(F.col("_b") >= cut)

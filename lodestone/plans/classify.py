@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.split import DEFAULT_SEED, is_train
+from lodestone.functions.split import is_train
 from lodestone.operators import classify as cl
 from lodestone.operators import features, mail, metrics
 from lodestone.sources.tables import read_table

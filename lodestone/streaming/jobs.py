@@ -26,7 +26,6 @@ from lodestone.functions.mail import mail_text_udf
 from lodestone.operators import purchases
 from lodestone.operators.weblog import parse_access_log
 from lodestone.session import ship_package
-from lodestone.sources.readers import PURCHASE_SCHEMA
 
 ACCESS_LOG_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("source", T.StringType()),
                                   T.StructField("line", T.StringType())])

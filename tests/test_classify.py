@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from lodestone.operators import classify as cl
 from lodestone.plans import classify as q

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.operators import purchases, text, weblog
+from lodestone.operators.purchases import PURCHASE_STATS_SQL
 from lodestone.operators.text import WORD_COUNT_SQL
 from lodestone.session import new_run_dir
 from lodestone.sources import writers
@@ -58,3 +59,7 @@ def write_run_text(spark: SparkSession, folder: str) -> DataFrame:
 DIRECT_TXT_WORD_COUNT_SQL = WORD_COUNT_SQL.replace(
     "FROM corpus_lines", "FROM corpus_lines WHERE regexp_matches(path, '^[^/]+/[^/]+/[^/]+\\.txt$')")
 WRITE_RUN_TEXT_SQL = f"SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS value FROM ({DIRECT_TXT_WORD_COUNT_SQL})"
+# CSV keeps no leading or trailing spaces of text values.
+WRITE_CSV_SQL = (
+    "SELECT trim(productCategory), trim(paymentType), trim(buyingLocation), numOrders, minOrder, maxOrder "
+    f"FROM ({PURCHASE_STATS_SQL})")

@@ -96,5 +96,4 @@ def test_export_queries_against_sql(spark, sf_mid):
     assert_same(exports.write_parquet(spark, sf_mid), weblog.PARSED_LOG_SQL, sf_mid)
     assert_same(exports.write_avro(spark, sf_mid), exports.DIRECT_TXT_WORD_COUNT_SQL, sf_mid)
     assert_same(exports.write_run_text(spark, sf_mid), exports.WRITE_RUN_TEXT_SQL, sf_mid)
-    csv = exports.write_csv(spark, sf_mid)
-    assert csv.count() == exports._purchase_stats(spark, sf_mid).count()
+    assert_same(exports.write_csv(spark, sf_mid), exports.WRITE_CSV_SQL, sf_mid)

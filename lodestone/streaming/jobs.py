@@ -99,8 +99,8 @@ def start_top_endpoints(lines: DataFrame, out_path: str, checkpoint: str, k: int
     """Maintain the ``k`` most requested endpoints.
 
     The counts per endpoint are complete-mode state; after each batch only the
-    top ``k`` (a per-partition top-k and a merge) are written, replacing the
-    previous table.
+    top ``k`` (a per-partition top-k and a merge) are written, to
+    ``<out_path>/batch_id=<n>``; ``read_top_endpoints`` returns the newest.
     """
     top = endpoint_counts(lines).orderBy(F.desc("count"), F.asc("endpoint")).limit(k)
     root = out_path.rstrip("/")
@@ -108,12 +108,22 @@ def start_top_endpoints(lines: DataFrame, out_path: str, checkpoint: str, k: int
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("endpoint")))
         (batch.select("endpoint", "count", rank.cast("int").alias("rank"))
-         .write.mode("overwrite").parquet(root))
+         .write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}"))
 
     return _start(top.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint,
                   available_now, processing_time)
 
 
+def read_top_endpoints(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest top-endpoint table written by ``start_top_endpoints``."""
+    try:
+        log = spark.read.parquet(out_path)
+    except Exception:
+        return spark.createDataFrame([], "endpoint string, count bigint, rank int")
+    newest = log.agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, "batch_id").select("endpoint", "count", "rank")
+
+
 def start_spam_scoring(spark: SparkSession, mails: DataFrame, model_path: str, out_path: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Score arriving mail files with a saved spam pipeline, appending (file_name, prediction).

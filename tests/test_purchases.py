@@ -22,6 +22,7 @@ def test_declared_schema_equals_inference(spark, sf_mid, tmp_path):
 
 
 def test_invalid_body_counts_as_null_group(spark):
+    # Event bodies made up for the test; two are deliberately broken JSON.
     events = spark.createDataFrame([(1, '{"productCategory": "A", "paymentType": "Cash", "buyingLocation": "X",'
                                         ' "orderTotal": 3}'), (2, '{"productCategory": "A"'), (3, "not json")],
                                    "event_id long, body string")

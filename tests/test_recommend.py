@@ -19,6 +19,7 @@ def test_ratings_accept_one_trailing_separator(spark):
 
 @pytest.mark.parametrize("bad", ["7::9::4", "7::9::4::100::1", "7::x::4::100", "7:: 9::4::100"])
 def test_malformed_rating_fails_the_job(spark, bad):
+    # Rating lines made up for the test; the second one is deliberately malformed.
     df = rec.parse_ratings(_lines(spark, ["1::2::3::4", bad]))
     with pytest.raises(Exception):
         df.collect()

@@ -49,6 +49,7 @@ def test_read_mail_dir_keeps_bytes(spark, tmp_path):
 
 
 def test_read_json_marks_corrupt_lines(spark, tmp_path):
+    # The second line is deliberately truncated JSON, made up for the test.
     _write(str(tmp_path), "e.json", '{"orderTotal": 5, "productCategory": "A"}\n{"orderTotal": 5.5,\n')
     df = readers.read_json(spark, str(tmp_path / "e.json"))
     rows = sorted(df.collect(), key=lambda r: r._corrupt_record or "")

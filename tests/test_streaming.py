@@ -35,7 +35,8 @@ def test_top_endpoints_survive_restart(spark, data_root, tmp_path):
     out = str(tmp_path / "top")
     _run_twice(spark, logs, "line_id", tmp_path, jobs.ACCESS_LOG_SCHEMA,
                lambda s, c: jobs.start_top_endpoints(s, out, c, k=25))
-    assert rows_of(spark.read.parquet(out)) == rows_of(weblog.top_endpoints(weblog.parse_access_log(logs), 25))
+    got = jobs.read_top_endpoints(spark, out)
+    assert rows_of(got) == rows_of(weblog.top_endpoints(weblog.parse_access_log(logs), 25))
 
 
 def test_word_and_purchase_counts_survive_restart(spark, data_root, tmp_path):

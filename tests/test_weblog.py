@@ -11,6 +11,7 @@ def _lines(spark, lines):
 
 
 def test_log_grammar_edge_cases(spark):
+    # Log lines here are made up for the test, some deliberately malformed.
     base = '10.0.0.1 - bo [03/Feb/2020:7:05:09 +0100] "GET /a HTTP/1.1" 200 17'
     lines = [base, base + ' "-" "agent"',
              base.replace(" 17", " -"), '10.0.0.1 - bo [03/Feb/2020:7:05:09 +0100] "GET /a" 200 17',

@@ -134,6 +134,13 @@ def _branch(agg: DataFrame, gid: int) -> DataFrame:
     return agg.where(tag == gid)
 
 
+def _totals(total: DataFrame) -> DataFrame:
+    """The grand-total row, also when there is no input: the empty grouping set
+    gives no row then, so a global aggregate over the (at most one) row restores
+    a row of nulls."""
+    return total.agg(*[F.max(c).alias(c) for c in ("n", "s", "avg_size", "max_size", "min_size")])
+
+
 def _gid(keys: list[str], grouped: list[str]) -> int:
     """``grouping_id`` of a set: bit i (most significant first) is 1 when key i is not grouped."""
     value = 0
@@ -153,18 +160,18 @@ def access_log_report(logs: DataFrame, line_col: str = "line", top_k: int = 25,
 
     def agg_of(name: str) -> DataFrame:
         return _branch(_report_rows(parsed, sets), g[name])
-    out = "report string, item string, value double"
+
     methods = agg_of("method").select(
         F.lit("method").alias("report"), F.col("method").alias("item"), F.col("n").cast("double").alias("value"))
     tops = (agg_of("endpoint").orderBy(F.desc("n"), F.asc("endpoint")).limit(top_k)
             .select(F.lit("top_endpoint"), "endpoint", F.col("n").cast("double")))
     clients = (agg_of("client").where(F.col("n") > client_threshold)
                .select(F.lit("frequent_client"), "ip_address", F.col("n").cast("double")))
-    sizes = agg_of("total").selectExpr(
+    sizes = _totals(agg_of("total")).selectExpr(
         "stack(4, 'size_avg', avg_size, 'size_max', CAST(max_size AS DOUBLE),"
         " 'size_min', CAST(min_size AS DOUBLE), 'size_sum', CAST(s AS DOUBLE)) AS (report, value)")
     sizes = sizes.select("report", F.lit(None).cast("string"), "value")
-    cols = [c.split()[0] for c in out.split(", ")]
+    cols = ["report", "item", "value"]
     return methods.unionByName(tops.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(sizes.toDF(*cols))
 
 
@@ -181,8 +188,9 @@ def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int =
 
     def agg_of(name: str) -> DataFrame:
         return _branch(_report_rows(parsed, sets), g[name])
+
     cols = ["report", "item", "value"]
-    sizes = agg_of("total").selectExpr(
+    sizes = _totals(agg_of("total")).selectExpr(
         "stack(3, 'size_avg_int', CASE WHEN n > 0 THEN s div n END, 'size_min', min_size,"
         " 'size_max', max_size) AS (report, value)")
     sizes = sizes.select("report", F.lit(None).cast("string").alias("item"), F.col("value").cast("bigint"))

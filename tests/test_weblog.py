@@ -114,3 +114,12 @@ def test_hourly_requests_match_python_parse(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert again == expected
+
+
+def test_reports_on_no_parsed_lines(spark):
+    logs = _lines(spark, ["junk", ""])
+    report = {(r.report, r.item): r.value for r in ops.access_log_report(logs).collect()}
+    assert report == {("size_avg", None): None, ("size_max", None): None, ("size_min", None): None,
+                      ("size_sum", None): None}
+    integer = {(r.report, r.item): r.value for r in ops.access_log_rdd_report(logs).collect()}
+    assert integer == {("size_avg_int", None): None, ("size_min", None): None, ("size_max", None): None}

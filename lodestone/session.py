@@ -15,7 +15,7 @@ _SHIPPED_KEY = "lodestone.pyfiles.shipped"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
-                  app_name: str = "lodestone", **conf: str) -> SparkSession:
+                  app_name: str = "lodestone", conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with adaptive execution, UTC time and the UI off.
 
     On a cluster pass the master of the cluster manager; ``shuffle_partitions``
@@ -30,8 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -86,18 +86,29 @@ def hashing_tf(num_features: int, input_col: str = "tokens", output_col: str = "
     return HashingTF(numFeatures=num_features, inputCol=input_col, outputCol=output_col)
 
 
+# A vector's struct form (``VectorUDT.sqlType``): type 0 sparse, 1 dense.
+VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
 def sparse_counts(df: DataFrame, vector_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """A count vector as ascending non-zero ``buckets``, their ``counts`` and the ``total``.
 
-    Counts come from ``array_remove`` of the zeros (codegen'd); the bucket list
-    filters a plain index sequence, the cheapest form of the lambda.
+    The vector is read through its struct form (``to_json``/``from_json``), so a
+    sparse vector's indices and values come out directly, with work in
+    proportion to its non-zeros rather than to its size. Dense vectors fall
+    back to scanning their positions.
     """
-    dense = df.select(*keep, vector_to_array(F.col(vector_col)).alias("_d"))
-    size = F.size("_d")
-    buckets = F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.element_at("_d", i + 1) != 0)
-    counts = F.array_remove("_d", 0.0)
-    return (dense.select(*keep, F.when(size > 0, buckets).otherwise(F.array().cast("array<int>")).alias("buckets"),
-                         counts.alias("counts"))
+    as_struct = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), VECTOR_STRUCT)["v"]
+    staged = df.select(*keep, as_struct.alias("_v"))
+    sparse = F.col("_v.type") == 0
+    pairs = F.filter(F.arrays_zip(F.col("_v.indices").alias("b"), F.col("_v.values").alias("c")),
+                     lambda x: x["c"] != 0)
+    values = F.col("_v.values")
+    dense_buckets = F.filter(F.sequence(F.lit(0), F.size(values) - 1), lambda i: F.element_at(values, i + 1) != 0)
+    empty = F.array().cast("array<int>")
+    buckets = F.when(sparse, pairs["b"]).when(F.size(values) > 0, dense_buckets).otherwise(empty)
+    counts = F.when(sparse, pairs["c"]).otherwise(F.array_remove(values, 0.0))
+    return (staged.select(*keep, buckets.alias("buckets"), counts.alias("counts"))
             .select(*keep, "buckets", "counts",
                     F.aggregate("counts", F.lit(0.0), lambda acc, x: acc + x).alias("total")))
 

@@ -101,3 +101,11 @@ def test_empty_column_lists_are_errors(spark):
         features.fit_string_indexer(df, [])
     with pytest.raises(ValueError):
         features.one_hot_encode(df, [])
+
+
+def test_sparse_counts_of_dense_and_sparse_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame([(1, Vectors.sparse(5, [1, 3], [2.0, 1.0])), (2, Vectors.dense([0.0, 3.0, 0.0, 1.0])),
+                                (3, Vectors.sparse(3, [], []))], ["k", "v"])
+    got = {r.k: (r.buckets, r.counts, r.total) for r in features.sparse_counts(df, "v", keep=("k",)).collect()}
+    assert got == {1: ([1, 3], [2.0, 1.0], 3.0), 2: ([1, 3], [3.0, 1.0], 4.0), 3: ([], [], 0.0)}

@@ -62,7 +62,7 @@ def mail_body(raw: bytes | None) -> str | None:
         msg = email.message_from_bytes(data, policy=email.policy.compat32)
         if msg.get_content_maintype() == "text":
             return _decode_part(msg)
-        if msg.is_multipart():
+        if msg.get_content_maintype() == "multipart" and msg.is_multipart():
             texts = []
             for child in msg.get_payload():
                 if child.get_content_maintype() == "text":

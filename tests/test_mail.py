@@ -14,6 +14,7 @@ UNKNOWN = b"Content-Type: text/plain; charset=x-unknown-7\n\nbody\n"
 IMAGE = b"Content-Type: image/png\nContent-Transfer-Encoding: base64\n\niVBORw0K\n"
 TWO_PARTS = (b'Content-Type: multipart/alternative; boundary="b"\n\n--b\nContent-Type: text/plain\n\none\n'
              b'--b\nContent-Type: text/html\n\ntwo\n--b--\n')
+FORWARDED = b"Content-Type: message/rfc822\n\nContent-Type: text/plain\n\ninner text\n"
 NESTED = (b'Content-Type: multipart/mixed; boundary="o"\n\n--o\n'
           b'Content-Type: multipart/alternative; boundary="i"\n\n--i\nContent-Type: text/plain\n\ninner\n--i--\n'
           b'--o\nContent-Type: image/png\n\nxx\n--o--\n')
@@ -29,6 +30,7 @@ def test_mail_body_shapes():
     assert mail_body(None) is None
     assert mail_body(TWO_PARTS).replace("\n", "") == "onetwo"
     assert mail_body(NESTED) == ""
+    assert mail_body(FORWARDED) is None
 
 
 def test_visible_text_rules():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestone.operators import purchases
+from lodestone.operators import purchases, tables
 from lodestone.sources.readers import read_json
 from lodestone.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Up to ``n`` rows of the events, in no defined order."""
-    return read_table(spark, folder, "purchase_events").limit(n)
+    return tables.preview(read_table(spark, folder, "purchase_events"), n)
 
 
 def purchase_stats_job(spark: SparkSession, json_path: str, view: str = "buyings") -> DataFrame:
@@ -42,4 +42,4 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
 def json_smoke_read(spark: SparkSession, json_path: str, n: int = 20) -> tuple[DataFrame, DataFrame]:
     """Up to ``n`` rows of a JSON Lines file read with inferred types, and its schema."""
     df = read_json(spark, json_path)
-    return df.limit(n), schema_table(spark, df)
+    return tables.preview(df, n), schema_table(spark, df)

@@ -39,7 +39,8 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", keep: tuple[str, .
                    field(7).try_cast("int").alias("response_code"),
                    field(8).try_cast("bigint").alias("content_size"))
     rows = split.select(*kept, F.when(F.col("_p").isNotNull(), row).alias("_r"))
-    return rows.select(*kept, F.inline(F.filter(F.array("_r"), lambda r: r["content_size"].isNotNull())))
+    # A null array makes inline emit nothing; no lambda, so the generator stays cheap.
+    return rows.select(*kept, F.inline(F.when(F.col("_r.content_size").isNotNull(), F.array("_r"))))
 
 
 def drop_unparsed(logs: DataFrame, line_col: str = "line") -> DataFrame:

@@ -11,7 +11,7 @@ from lodestone.functions.split import is_train
 from lodestone.operators import classify as cl
 from lodestone.operators import features, mail, metrics
 from lodestone.sources.tables import read_table
-from lodestone.session import ship_package
+from lodestone.session import shared_dir, ship_package
 
 LENS_FEATURES = tuple(f"f{i}" for i in range(9))
 COVER_FEATURES = tuple(f"f{i}" for i in range(54))
@@ -79,8 +79,16 @@ def text_classifier(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- mail
 
 def labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
+    """(label, file_name, text) written once to the shared checkpoint folder.
+
+    Decoding mail is the one Python step; the fit, the scoring and every report
+    read the checkpointed text instead of decoding the archive again, and the
+    cut lineage means a lost executor never re-decodes it either.
+    """
     ship_package(spark)
-    return mail.load_labelled_mail(read_table(spark, folder, "mail_index"), read_table(spark, folder, "mail_files"))
+    shared_dir(spark)
+    texts = mail.load_labelled_mail(read_table(spark, folder, "mail_index"), read_table(spark, folder, "mail_files"))
+    return texts.checkpoint(eager=True)
 
 
 def fit_spam_model(labelled: DataFrame, train_share: float = 0.75, num_features: int = 2048,

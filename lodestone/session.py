@@ -72,10 +72,14 @@ def local_path(path: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``lodestone`` importable in Python workers (for the pandas UDFs).
 
-    The package is zipped once per application and added with ``addPyFile``;
-    Spark copies it to every executor.
+    The package is zipped on the driver once per application and added with
+    ``addPyFile``; Spark copies it to every executor. Where the package is
+    already installed on the executors (or passed with ``--py-files``), set
+    ``spark.lodestone.shipPackage=false`` to skip this.
     """
     sc = spark.sparkContext
+    if spark.conf.get("spark.lodestone.shipPackage", "true").lower() == "false":
+        return
     if sc.getLocalProperty(_SHIPPED_KEY) == "1" or getattr(sc, "_lodestone_shipped", False):
         return
     root = os.path.dirname(os.path.abspath(__file__))

@@ -81,6 +81,18 @@ def decode_one_hot(vector: Column) -> Column:
             .otherwise((pos - 1).cast("double")))
 
 
+def decode_one_hot_columns(cols: Sequence[str]) -> Column:
+    """``decode_one_hot`` over indicator columns given by name, built without
+    lambdas: the flags are an array of comparisons and nulls are counted with
+    ``array_compact``, so the whole expression stays in generated code."""
+    names = list(cols)
+    flags = F.array(*[F.col(c) != 0 for c in names])
+    pos = F.array_position(flags, True)
+    has_null = F.size(F.array_compact(F.array(*[F.col(c) for c in names]))) < len(names)
+    return (F.when(has_null | (pos == 0), F.lit(None).cast("double"))
+            .otherwise((pos - 1).cast("double")))
+
+
 def hashing_tf(num_features: int, input_col: str = "tokens", output_col: str = "tf") -> HashingTF:
     """Raw term counts in ``num_features`` hash buckets (MLlib's murmur3 of UTF-8 bytes), no IDF."""
     return HashingTF(numFeatures=num_features, inputCol=input_col, outputCol=output_col)

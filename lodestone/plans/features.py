@@ -22,8 +22,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def decode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """(sample_id, soil): the position of the first set soil indicator."""
     cover = read_table(spark, folder, "cover_samples")
-    soil = F.array(*[F.col(c) for c in SOIL_INDICATORS])
-    return cover.select("sample_id", features.decode_one_hot(soil).alias("soil"))
+    return cover.select("sample_id", features.decode_one_hot_columns(SOIL_INDICATORS).alias("soil"))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,3 +60,11 @@ def test_random_split_is_disjoint_and_whole(spark):
     train, test = split.split_random(df, 0.75)
     assert train.count() + test.count() == 1000
     assert train.join(test, "id").count() == 0
+
+
+def test_column_decoder_matches_array_decoder(spark, data_root):
+    cover = spark.read.parquet(f"{data_root}/odd/cover_samples.parquet")
+    cols = [f"f{i}" for i in range(14, 54)]
+    both = cover.select(features.decode_one_hot(F.array(*[F.col(c) for c in cols])).alias("a"),
+                        features.decode_one_hot_columns(cols).alias("b"))
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

@@ -46,16 +46,27 @@ def fit_string_indexer(df: DataFrame, input_cols: Sequence[str], suffix: str = "
     return string_indexer(cols, suffix).fit(df.select(*cols))
 
 
-def index_strings(df: DataFrame, col: str) -> DataFrame:
-    """(value, frequency, index) for every non-null value of ``col``.
+def index_strings(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
+    """(value, frequency, index) for every non-null value of ``cols``.
 
-    Frequencies are a distributed ``groupBy``; the fitted indexer then maps the
+    One column gives exactly those columns; several give a leading ``column``
+    naming each value's source, all indexed by one multi-column fit. The
+    frequencies are a distributed ``groupBy``; the fitted indexer maps the
     distinct values on the executors, so no value list is gathered here.
     """
-    model = fit_string_indexer(df, [col])
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("frequency"))
-    return (model.transform(counts)
-            .select(F.col(col).alias("value"), "frequency", F.col(col + "_idx").alias("index")))
+    names = [cols] if isinstance(cols, str) else list(cols)
+    model = fit_string_indexer(df, names)
+    parts = []
+    for name in names:
+        counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("frequency"))
+        others = {other: F.lit(None).cast(df.schema[other].dataType) for other in names if other != name}
+        indexed = model.transform(counts.withColumns(others) if others else counts)
+        parts.append(indexed.select(F.lit(name).alias("column"), F.col(name).cast("string").alias("value"),
+                                    "frequency", F.col(name + "_idx").alias("index")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.drop("column") if isinstance(cols, str) else out
 
 
 def one_hot_encode(df: DataFrame, index_cols: Sequence[str], suffix: str = "_vec",

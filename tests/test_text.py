@@ -109,3 +109,10 @@ def test_sparse_counts_of_dense_and_sparse_vectors(spark):
                                 (3, Vectors.sparse(3, [], []))], ["k", "v"])
     got = {r.k: (r.buckets, r.counts, r.total) for r in features.sparse_counts(df, "v", keep=("k",)).collect()}
     assert got == {1: ([1, 3], [2.0, 1.0], 3.0), 2: ([1, 3], [3.0, 1.0], 4.0), 3: ([], [], 0.0)}
+
+
+def test_index_strings_several_columns(spark):
+    df = spark.createDataFrame([("z", "q"), ("z", "q"), ("b", "p"), ("a", None)], "c string, d string")
+    got = {(r["column"], r["value"]): (r["frequency"], r["index"]) for r in features.index_strings(df, ["c", "d"]).collect()}
+    assert got == {("c", "z"): (2, 0.0), ("c", "a"): (1, 1.0), ("c", "b"): (1, 2.0),
+                   ("d", "q"): (2, 0.0), ("d", "p"): (1, 1.0)}

@@ -161,9 +161,11 @@ def tune_trees(spark: SparkSession, train: DataFrame, make, key_col: str = "samp
     g = grid or TREE_GRID
     points = list(product(g["impurity"], g["max_bins"], g["max_depth"]))
     cut = int(round(outer_share * inner_share * 10000))
-    data = (train.withColumn("_b", split_bucket(F.col(key_col), seed))
-            .select("features", "label", "_b").persist(StorageLevel.MEMORY_AND_DISK))
-    inner, valid = data.where(F.col("_b") < cut), data.where(F.col("_b") >= cut)
+    # Reuse the caller's cached training rows; cache them here only when nobody has.
+    own_cache = not train.is_cached
+    data = train.persist(StorageLevel.MEMORY_AND_DISK) if own_cache else train
+    bucket = split_bucket(F.col(key_col), seed)
+    inner, valid = data.where(bucket < cut), data.where(bucket >= cut)
 
     def score(point):
         model = make(*point).fit(inner)
@@ -175,8 +177,9 @@ def tune_trees(spark: SparkSession, train: DataFrame, make, key_col: str = "samp
     best = max(range(len(points)), key=lambda i: (-1.0 if scores[i] is None else scores[i], -i))
     rows = [(imp, bins, depth, s, i == best) for i, ((imp, bins, depth), s) in enumerate(zip(points, scores))]
     grid_df = spark.createDataFrame(rows, "impurity string, max_bins int, max_depth int, metric double, chosen boolean")
-    model = make(*points[best]).fit(train.select("features", "label"))
-    data.unpersist()
+    model = make(*points[best]).fit(data)
+    if own_cache:
+        data.unpersist()
     return TreeSearch(grid_df, model)
 
 

@@ -44,3 +44,25 @@ def test_report_scans_log_once(spark, sf_small):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("Scan parquet") == 1
     assert final.count("ReusedExchange") == 3
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    # A client sending a third of all lines, made up for the test.
+    hot = '203.0.113.7 - - [01/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 5'
+    lines = [hot] * 300 + [f'10.0.0.{i} - - [01/Mar/2026:00:00:00 +0000] "GET /b{i} HTTP/1.1" 200 5'
+                           for i in range(600)]
+    logs = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").repartition(6)
+    from lodestone.operators import weblog as ops
+    clients = ops.frequent_clients(ops.parse_access_log(logs), n=250)
+    plan = _plan(clients)
+    assert "partial_count" in plan and plan.index("partial_count") < plan.rindex("Exchange")
+    assert [tuple(r) for r in clients.collect()] == [("203.0.113.7", 300)]
+
+
+def test_search_releases_its_cache(spark, sf_small):
+    from lodestone.operators import classify as cl
+    from lodestone.plans import classify as pc
+    train, _ = cl.cover_frames(spark.read.parquet(f"{sf_small}/cover_samples.parquet"), pc.COVER_FEATURES)
+    cl.tune_trees(spark, train, lambda i, b, d: cl.decision_tree(i, d, b),
+                  grid={"impurity": ("gini",), "max_bins": (32,), "max_depth": (3,)})
+    assert not train.is_cached

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestone.functions.format import plain_float_text
 from lodestone.functions.split import DEFAULT_SEED, is_train, split_bucket
 from lodestone.operators import metrics
 
@@ -180,7 +181,7 @@ def known_users(ratings: DataFrame, user_ids: Sequence[int] | DataFrame = DEFAUL
 def attach_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Inner join to the catalogue and render ``title (year) - score``."""
     text = F.concat(F.col("title"), F.lit(" ("), F.col("year").cast("string"), F.lit(") - "),
-                    F.col("score").cast("float").cast("string"))
+                    plain_float_text(F.col("score")))
     return (recs.join(movies.select("movie_id", "title", "year"), "movie_id", "inner")
             .select("user_id", "rank", "movie_id", text.alias("text")))
 

@@ -88,3 +88,12 @@ def test_known_users_from_a_table(spark):
     ids = spark.createDataFrame([(1,), (1,), (7,)], "user_id int")
     assert [r.user_id for r in rec.known_users(ratings, ids).collect()] == [1]
     assert sorted(r.user_id for r in rec.known_users(ratings, [5, 1, 9]).collect()) == [1, 5]
+
+
+def test_scores_print_as_plain_shortest_decimals(spark):
+    from lodestone.functions.format import plain_float_text
+    cases = {4.0: "4.0", 3.5: "3.5", 0.0005: "0.0005", -0.00012345: "-0.00012345", 2.5e-8: "0.000000025",
+             12345678.0: "12345678.0", 1e10: "10000000000.0", 0.0: "0.0", 4.4279017: "4.4279017"}
+    df = spark.createDataFrame([(k,) for k in cases], "v double")
+    got = {r.v: r.t for r in df.select("v", plain_float_text(F.col("v")).alias("t")).collect()}
+    assert got == cases

@@ -15,7 +15,7 @@ import importlib
 from lodestone.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, stop: bool = True) -> None:
     parser = argparse.ArgumentParser(prog="python -m lodestone", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="<module>.<function> under lodestone.plans, e.g. weblog.top_endpoints")
@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
         table.write.mode(args.mode).parquet(args.out)
     else:
         table.show(args.show, truncate=False)
-    spark.stop()
+    if stop:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -91,15 +91,17 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id",
     step = materialise(step, single=_hashes(F.col("word")), word_chars=F.length(F.array_join("word", ""))).drop("word")
     step = materialise(step, pair=_pairs(F.col("single"), 1))
     step = materialise(step, four=_pairs(F.col("pair"), 2))
+    # Without four words in a row that come twice there are no eight.
+    none = F.array().cast("array<bigint>")
+    step = materialise(step, eight=F.when(F.size(F.array_distinct("four")) == F.size("four"), none)
+                       .otherwise(_pairs(F.col("four"), 4))).drop("four")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda t, g: t + F.get(weights, _bucket(g)))
     step = materialise(
         step, n_words=F.size("single").cast("long"),
         n_symbols=F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         n_dup_lines=F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long"),
-        # Without four words in a row that come twice there are no eight.
-        n_repeat_words=F.when(F.size(F.array_distinct("four")) == F.size("four"), F.lit(0).cast("long")).otherwise(
-            F.transform(F.array(_pairs(F.col("four"), 4)), repeated_words)[0]),
+        n_repeat_words=repeated_words(F.col("eight")),
         score=(total(F.col("single")) + total(F.col("pair"))) / F.nullif(F.size("single") + F.size("pair"), F.lit(0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return materialise(step, quality=F.struct(

@@ -53,9 +53,9 @@ def _counts(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "seen": total[0, used], "good": total[1, used]})
 
     found = docs.select("text", "good").mapInArrow(count, "slot int, seen bigint, good bigint")
-    found = found.groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toPandas()
+    found = found.groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toArrow()
     total = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)
-    total[0, found["slot"]], total[1, found["slot"]] = found["seen"], found["good"]
+    total[:, found["slot"].to_numpy()] = found["seen"].to_numpy(), found["good"].to_numpy()
     return total
 
 

@@ -63,9 +63,9 @@ def bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
 
-    found = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << BUCKET_BITS, np.int64)
-    total[found["bucket"]] = found["n"]
+    total[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
@@ -110,8 +110,8 @@ def small_size(classes: DataFrame, percent: int) -> int:
     """
     rare = F.size("rare")
     sizes = classes.where(rare > 0).groupBy("n_shingles").agg(
-        F.sum(rare * (rare - 1) / 2).alias("pairs"), F.sum("scan").alias("scan")).orderBy("n_shingles").toPandas()
-    if sizes.empty:
+        F.sum(rare * (rare - 1) / 2).alias("pairs"), F.sum("scan").alias("scan")).orderBy("n_shingles").toArrow()
+    if not sizes.num_rows:
         return 0
     n = sizes["n_shingles"].to_numpy()
     pairs = np.concatenate(([0], np.cumsum(sizes["pairs"])))

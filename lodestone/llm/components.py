@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.llm.common import checkpointed, join_by_size
+from lodestone.llm.common import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,14 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                                          F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("to")))
         rounds.append(moves)
         for end in ("a", "b"):
-            left = join_by_size(left, moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+            left = left.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
         left = checkpointed(left.where("a <> b").select("a", "b").distinct())
     if not rounds:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = rounds.pop()
     while rounds:
         later = roots.select(F.col("node").alias("to"), F.col("to").alias("root"))
-        roots = checkpointed(join_by_size(rounds.pop(), later, "to", "left").select(
-            "node", F.coalesce("root", "to").alias("to")))
+        roots = checkpointed(rounds.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to")))
     least = roots.groupBy("to").agg(F.min("node").alias("component"))
     return checkpointed(roots.join(least, "to").select("node", "component"))

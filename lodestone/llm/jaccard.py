@@ -170,7 +170,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
                 yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), _longs(hashes)], ["doc_id", "hashes"])
 
     sets = checkpointed(join_by_size(docs, ids, "doc_id", "left_semi").mapInArrow(read_sets, "doc_id bigint, hashes array<bigint>"))
-    links = []
+    links, joined = [], None
     live = live.withColumn("class", F.col("doc"))
     while not live.isEmpty():
         first = not links
@@ -184,13 +184,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
         links.append(checkpointed(_overlaps(pairs, sets, percent)))
         joined = connected_components(reduce(DataFrame.union, links))
         live = live.drop("class", "members").join(pivots.select("key", F.col("pivot.doc").alias("doc")), ["key", "doc"], "left_anti")
-        live = (join_by_size(live, joined.withColumnRenamed("node", "doc"), "doc", "left")
+        live = (live.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("class", F.coalesce("component", "doc")).drop("component"))
         open_keys = live.groupBy("key").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
         live = checkpointed(live.join(open_keys.where("low < high").select("key", "members"), "key"))
-    found = connected_components(reduce(DataFrame.union, links)) if links else None
     reps = classes.select("digest", "n_shingles", F.col("doc").alias("node"))
-    reps = join_by_size(reps, found, "node", "left") if found is not None else reps.withColumn("component", F.col("node"))
+    reps = reps.join(joined, "node", "left") if links else reps.withColumn("component", F.col("node"))
     reps = reps.select("digest", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(reps, ["digest", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.session import shared_dir
+from lodestone.session import new_run_dir
 
 #: Tables up to this many rows are broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder, so that lost executors cost no rework."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` as a table written to the session's shared folder, so that lost executors cost no rework.
+
+    A written table has no history: in loops, the optimiser would carry what it knows about
+    all earlier rounds from one ``DataFrame.checkpoint`` to the next, which doubles each time.
+    """
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_by_size(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner",

@@ -30,7 +30,7 @@ from lodestone.session import ship_package
 #: Shingles are counted in 2 to this power hash buckets, to tell rare ones from common ones.
 BUCKET_BITS = 18
 #: Lists up to this long compare all their members at once, longer ones with this many at a time.
-LIST_PIVOTS = 32
+LIST_PIVOTS = 256
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -139,3 +139,8 @@ def visible_text_udf(markup: pd.Series) -> pd.Series:
 @pandas_udf(StringType())
 def mail_text_udf(content: pd.Series) -> pd.Series:
     return content.map(mail_text)
+
+
+# Spark neither repeats nor moves what it takes for non-deterministic, so a filter on the
+# text doesn't make it decode every message twice.
+mail_text_udf = mail_text_udf.asNondeterministic()

@@ -45,7 +45,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     none, an empty string one empty token and an all-blank string none.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, WHITESPACE + "+$", "")
+    stripped = F.regexp_replace(t, WHITESPACE + r"+\z", "")
     return (F.when(t == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, WHITESPACE + "+", -1)))
@@ -56,7 +56,7 @@ def ml_tokens(text: Column | str) -> Column:
     ``Tokenizer`` does: adjacent separators give empty tokens, trailing empty
     tokens are dropped, ``''`` gives ``['']`` and null stays null."""
     t = F.lower(_col(text))
-    stripped = F.regexp_replace(t, WHITESPACE + "+$", "")
+    stripped = F.regexp_replace(t, WHITESPACE + r"+\z", "")
     return (F.when(t == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, WHITESPACE, -1)))

@@ -1,8 +1,8 @@
 """Ratings and catalogue parsing, ALS matrix factorisation and recommendation reports.
 
 Parsing is plain Spark SQL over ``::``-separated lines. The factorisation is
-MLlib's blocked ALS, which partitions users and items into blocks, so a movie
-holding a large share of all ratings is spread over the rating blocks.
+MLlib's blocked ALS, which partitions users and items into blocks; all ratings of
+one movie meet in its item block.
 """
 
 from __future__ import annotations
@@ -25,29 +25,28 @@ DEFAULT_USERS = (456, 234, 101, 23)
 
 def _fields(line: F.Column) -> F.Column:
     """Fields of a ``::`` line with empty trailing fields discarded (Java ``split`` rules)."""
-    return F.split(F.regexp_replace(line, "(::)+$", ""), "::", -1)
+    parts = F.split(line, "::", -1)
+    last = F.array_position(F.transform(F.reverse(parts), lambda x: x != ""), True)
+    return F.when(last > 0, F.slice(parts, 1, F.size(parts) - last.cast("int") + 1)).otherwise(F.slice(parts, 1, 0))
 
 
 def parse_ratings(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """``user::movie::rating::epoch`` lines to typed ratings; a malformed line fails the job.
 
-    The check is part of every output column, so whichever columns a later
-    query keeps, each row it reads is validated and a bad line raises.
+    Ids and times are plain integers, ratings plain decimal numbers. The rows come out of a
+    generator, so each line is split and checked once whatever later steps filter or keep.
     """
     line = F.col(line_col)
-    parts = _fields(line)
-    user, movie = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
-    rating, ts = F.get(parts, 2).try_cast("double"), F.get(parts, 3).try_cast("bigint")
-    bad = ((F.size(parts) != 4) | line.rlike(r"\s") | user.isNull() | movie.isNull()
-           | rating.isNull() | ts.isNull())
-    fail = F.raise_error(F.concat(F.lit("malformed rating line: "), line))
-
-    def checked(value: F.Column, name: str, dtype: str) -> F.Column:
-        return F.when(bad, fail.cast(dtype)).otherwise(value).alias(name)
-
-    kept = [checked(F.col(c), c, lines.schema[c].dataType.simpleString()) for c in keep if c in lines.columns]
-    return lines.select(*kept, checked(user, "user_id", "int"), checked(movie, "movie_id", "int"),
-                        checked(rating, "rating", "double"), checked(ts, "ts", "bigint"))
+    kept = [c for c in keep if c in lines.columns]
+    parts = lines.select(*kept, line.alias("_line"), F.inline(F.array(F.struct(_fields(line).alias("_f")))))
+    plain = F.concat_ws("::", "_f").rlike(r"\A-?[0-9]+::-?[0-9]+::[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)::-?[0-9]+\z")
+    types = {"user_id": "int", "movie_id": "int", "rating": "double", "ts": "bigint"}
+    row = F.struct(*(F.get("_f", i).try_cast(t).alias(n) for i, (n, t) in enumerate(types.items())))
+    parsed = parts.select(*kept, "_line", F.inline(F.array(F.struct(plain.alias("_plain"), row.alias("_r")))))
+    good = F.col("_plain") & F.col("_r.user_id").isNotNull() & F.col("_r.movie_id").isNotNull() & F.col("_r.ts").isNotNull()
+    fail = F.raise_error(F.concat(F.lit("malformed rating line: "), F.coalesce("_line", F.lit("null"))))
+    return parsed.select(*kept, F.inline(F.when(good, F.array("_r")).otherwise(fail.cast(
+        "array<struct<user_id:int,movie_id:int,rating:double,ts:bigint>>"))))
 
 
 def parse_movies(lines: DataFrame, line_col: str = "line") -> DataFrame:

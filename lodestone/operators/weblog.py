@@ -55,12 +55,20 @@ def format_access_log(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
     return parsed.select(*kept, line.alias("line"))
 
 
+def _total_size() -> F.Column:
+    """The sum of all sizes, wide enough for any number of 64-bit sizes."""
+    return F.sum(F.col("content_size").cast("decimal(28,0)"))
+
+
 def content_size_stats(parsed: DataFrame) -> DataFrame:
-    """Mean (double), max, min and sum of the response size; nulls on no rows."""
+    """Mean (double), max, min and sum of the response size; nulls on no rows.
+
+    A sum beyond 64 bits is null; the other figures hold all the same.
+    """
     return parsed.agg(F.avg("content_size").alias("avg_size"),
                       F.max("content_size").alias("max_size"),
                       F.min("content_size").alias("min_size"),
-                      F.sum("content_size").alias("sum_size"))
+                      _total_size().try_cast("bigint").alias("sum_size"))
 
 
 def content_size_int_stats(parsed: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def content_size_int_stats(parsed: DataFrame) -> DataFrame:
 
     One aggregate pass computes all three figures.
     """
-    return (parsed.agg(F.sum("content_size").alias("s"), F.count(F.lit(1)).alias("n"),
+    return (parsed.agg(_total_size().alias("s"), F.count(F.lit(1)).alias("n"),
                        F.min("content_size").alias("min_size"),
                        F.max("content_size").alias("max_size"))
             .select(F.when(F.col("n") > 0, F.expr("s div n")).alias("avg_size"),
@@ -115,7 +123,7 @@ def _report_rows(parsed: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
     """
     keys = sorted({k for ks in sets.values() for k in ks})
     return (parsed.groupingSets([list(ks) for ks in sets.values()], *keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("s"),
+            .agg(F.count(F.lit(1)).alias("n"), _total_size().alias("s"),
                  F.avg("content_size").alias("avg_size"), F.max("content_size").alias("max_size"),
                  F.min("content_size").alias("min_size"), F.grouping_id().alias("g")))
 
@@ -205,6 +213,11 @@ def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int =
     return sizes.unionByName(codes.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(tops.toDF(*cols))
 
 
+def _utc_moment(seconds: F.Column) -> F.Column:
+    """Epoch seconds as UTC time without a zone, untouched by the session's clock changes."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def request_time_utc(date_time: F.Column) -> F.Column:
     """The request time as a UTC ``timestamp_ntz``, the line's own offset applied.
 
@@ -213,7 +226,7 @@ def request_time_utc(date_time: F.Column) -> F.Column:
     """
     text = F.regexp_replace(date_time, r"\s", " ")
     instant = F.try_to_timestamp(text, F.lit("d/MMM/yyyy:H:mm:ss Z"))
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    return _utc_moment(instant.cast("bigint"))
 
 
 def hourly_requests(parsed: DataFrame) -> DataFrame:

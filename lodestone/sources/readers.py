@@ -29,7 +29,7 @@ PURCHASE_SCHEMA = T.StructType([
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path`` (value, without the line feed)."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).select("value")
+    return spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select("value")
 
 
 def read_text_dir(spark: SparkSession, corpus_root: str, glob: str = "*.txt") -> DataFrame:
@@ -38,37 +38,32 @@ def read_text_dir(spark: SparkSession, corpus_root: str, glob: str = "*.txt") ->
     The glob is resolved by the file listing, so deeper folders (``notes/``)
     and other extensions are never opened.
     """
-    return spark.read.text(f"{corpus_root.rstrip('/')}/*/{glob}").select("value")
-
-
-def _null_corrupt(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Null every parsed field of rows that failed to parse, keeping their raw text."""
-    bad = F.col("_corrupt_record").isNotNull()
-    return df.select(*[F.col(c) if c in keep or c == "_corrupt_record" else F.when(~bad, F.col(c)).alias(c)
-                       for c in df.columns])
+    return spark.read.text(f"{corpus_root.rstrip('/')}/*/{glob}", lineSep="\n").select("value")
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """JSON Lines with the schema inferred (or ``schema`` when given).
+    """JSON Lines with the schema inferred (or ``schema`` when given), one row per line.
 
-    A line that is not a JSON object gives nulls and its text in
-    ``_corrupt_record``; the column is always present, null for valid lines.
+    A line that is not a JSON object, blank ones and arrays included, gives nulls and its
+    text in ``_corrupt_record``; the column is always present, null for valid lines.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-    df = reader.json(path) if schema is None else reader.schema(schema).json(path)
-    if "_corrupt_record" not in df.columns:
-        return df.withColumn("_corrupt_record", F.lit(None).cast("string"))
-    cols = [c for c in df.columns if c != "_corrupt_record"] + ["_corrupt_record"]
-    return _null_corrupt(df.select(*cols))
+    if schema is None:
+        schema = spark.read.option("columnNameOfCorruptRecord", "_corrupt_record").json(path, lineSep="\n").schema
+    fields = [f for f in schema.fields if f.name != "_corrupt_record"]
+    schema = T.StructType([*fields, T.StructField("_corrupt_record", T.StringType())])
+    return parse_json_column(spark.read.text(path, lineSep="\n"), "value", schema)
 
 
 def parse_json_column(df: DataFrame, body_col: str = "body", schema: T.StructType = PURCHASE_SCHEMA,
                       keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a column of JSON objects under ``schema`` in one pass; invalid
-    bodies give nulls and their text in ``_corrupt_record``."""
+    """Parse a column of JSON objects under ``schema`` in one pass; bodies that are
+    no JSON object give nulls and their text in ``_corrupt_record``."""
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = df.select(*keep, F.from_json(F.col(body_col), schema, options).alias("_j"))
-    return _null_corrupt(parsed.select(*keep, "_j.*"), keep)
+    body = F.col(body_col)
+    parsed = df.select(*keep, body.alias("_body"), F.from_json(body, schema, options).alias("_j"))
+    good = F.col("_body").rlike(r"^\s*\{") & F.col("_j._corrupt_record").isNull()
+    return parsed.select(*keep, *(F.when(good, F.col("_j")[f.name]).alias(f.name) if f.name != "_corrupt_record"
+                                  else F.when(~good, F.col("_body")).alias(f.name) for f in schema.fields))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -81,7 +76,7 @@ def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: st
     extra fields are dropped, missing or empty ones are null; no quoting."""
     fields = F.split(F.col("value"), sep if sep != "|" else r"\|", -1)
     cols = [F.nullif(F.get(fields, i), F.lit("")).alias(n) for i, n in enumerate(names)]
-    return spark.read.text(path).select(*cols)
+    return spark.read.text(path, lineSep="\n").select(*cols)
 
 
 def feature_schema(n_features: int = 54, id_col: str | None = "sample_id", label_col: str = "label") -> T.StructType:

@@ -62,13 +62,19 @@ def start_changelog(agg: DataFrame, out_path: str, checkpoint: str, available_no
                   available_now, processing_time)
 
 
+def _has_batches(spark: SparkSession, out_path: str) -> bool:
+    """Whether a stream has written anything yet. Faults of the store are raised, not taken for an empty table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path.rstrip('/')}/batch_id=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def read_changelog(spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str],
                    schema: str) -> DataFrame:
     """The current table of a changelog: the newest row per key."""
-    try:
-        log = spark.read.parquet(out_path)
-    except Exception:
+    if not _has_batches(spark, out_path):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(out_path)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
@@ -116,10 +122,9 @@ def start_top_endpoints(lines: DataFrame, out_path: str, checkpoint: str, k: int
 
 def read_top_endpoints(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest top-endpoint table written by ``start_top_endpoints``."""
-    try:
-        log = spark.read.parquet(out_path)
-    except Exception:
+    if not _has_batches(spark, out_path):
         return spark.createDataFrame([], "endpoint string, count bigint, rank int")
+    log = spark.read.parquet(out_path)
     newest = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, "batch_id").select("endpoint", "count", "rank")
 

@@ -11,16 +11,17 @@ from lodestone.llm.common import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``: longs); a component's id is its smallest node.
 
-    Each round moves every node to the neighbour with the lowest hash, if that is lower
-    than its own, and redirects the links. Hashes differ by round, so even long chains
-    shrink by a constant share each time. Nodes with very many neighbours are combined
+    Each round moves every node to its lowest-ranking neighbour, if that ranks below the
+    node, and redirects the links. Nodes rank by id and by a fresh hash in turn: the first
+    ends groups around their smallest node at once, the second shrinks even long chains by
+    a constant share. Nodes with very many neighbours are combined
     by task first, and no neighbour list is ever gathered.
     """
     links = links.where("a <> b")
     left = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
     rounds = []
     while not left.isEmpty():
-        rank = lambda c: F.xxhash64(c, F.lit(len(rounds)))
+        rank = (lambda c: F.col(c)) if len(rounds) % 2 == 0 else (lambda c: F.xxhash64(c, F.lit(len(rounds))))
         near = left.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
         moves = checkpointed(near.select(F.col("a").alias("node"),
                                          F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("to")))

@@ -7,9 +7,11 @@ hardly any unrelated document repeats; for large sets pairs would be too many, s
 up single shingles in inverted lists. The size that parts small from large is the one with
 the lowest cost over all documents. Every candidate is then compared exactly.
 
-Equal sets are merged first. Within a long list, documents are compared with a few of its
-members, and only those that are not yet in one class are compared further, so a group of
-near copies costs in proportion to its size, not to the number of its pairs.
+Equal sets are merged first. Within a list, all documents are first compared with one member.
+Most near copies thereby fall into one class, and only those outside the largest class of a
+list are compared with its other members, so a group of near copies costs in proportion to
+its size, not to the number of its pairs. Short parity maps of the sets tell most pairs that
+differ too much apart before their sets are fetched; they never reject a similar pair.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.llm import hashing
@@ -29,8 +31,10 @@ from lodestone.session import ship_package
 
 #: Shingles are counted in 2 to this power hash buckets, to tell rare ones from common ones.
 BUCKET_BITS = 18
-#: Lists up to this long compare all their members at once, longer ones with this many at a time.
-LIST_PIVOTS = 256
+#: Up to this many documents outside a list's largest class are compared with all its members at once, more in turns.
+LIST_PIVOTS = 2048
+#: 64-bit words of a parity map.
+PARITY_WORDS = 4
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,6 +56,15 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """A bit map that tells whether an odd number of the hashes falls on each bit.
+
+    Where the maps of two sets differ, so do the sets: by at least as many members.
+    """
+    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
 def bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents' shingles fall into each hash bucket, over all documents."""
 
@@ -70,7 +83,7 @@ def bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: its number of shingles, a digest of its set, its rarest shingles and what scanning their lists costs."""
+    """Per document: its number of shingles, a digest of its set, its parity map, its rarest shingles and what scanning their lists costs."""
     order = np.empty(len(counts), np.uint64)
     order[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
     beyond = np.maximum(counts - counts.mean(), 0) * (100 - percent) / 100
@@ -91,15 +104,15 @@ def _signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 ranked = order[buckets] << np.uint64(64 - BUCKET_BITS) | hashes >> np.uint64(BUCKET_BITS)
                 chosen = np.argpartition(ranked, rare - 1)[:rare] if 0 < rare < n else np.arange(min(rare, n))
                 chosen = chosen[np.argsort(ranked[chosen])]
-                rows.append((doc, n, digest - (digest >> 63 << 64), ranked[chosen], float(beyond[buckets[chosen]].sum()) + len(chosen)))
+                rows.append((doc, n, digest - (digest >> 63 << 64), _parity(hashes), ranked[chosen], float(beyond[buckets[chosen]].sum()) + len(chosen)))
             if rows:
-                doc, n, digest, rare, scan = zip(*rows)
+                doc, n, digest, parity, rare, scan = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), _longs(rare),
-                     pa.array(scan, pa.float64())], ["doc_id", "n_shingles", "digest", "rare", "scan"])
+                    [pa.array(doc, pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), _longs(parity),
+                     _longs(rare), pa.array(scan, pa.float64())], ["doc_id", "n_shingles", "digest", "parity", "rare", "scan"])
 
     return checkpointed(docs.mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, digest bigint, rare array<bigint>, scan double"))
+        sign, "doc_id bigint, n_shingles bigint, digest bigint, parity array<bigint>, rare array<bigint>, scan double"))
 
 
 def small_size(classes: DataFrame, percent: int) -> int:
@@ -123,13 +136,13 @@ def small_size(classes: DataFrame, percent: int) -> int:
 
 
 def _postings(classes: DataFrame, small: int, percent: int) -> DataFrame:
-    """``key, doc, n``: the keys under which each class looks for others."""
+    """``key, doc, n, parity``: the keys under which each class looks for others."""
     rare, n = F.col("rare"), F.col("n_shingles")
     single = F.slice("rare", 1, F.size("rare") - 1)
     pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(
         F.slice(rare, i + 2, F.size(rare)), lambda b: F.xxhash64(a, b))))
-    lists = classes.where((F.size(rare) > 0) & (100 * n > percent * small)).select(F.explode(single).alias("key"), "doc", n.alias("n"))
-    subsets = classes.where((F.size(rare) > 0) & (n <= small)).select(F.explode(pairs).alias("key"), "doc", n.alias("n"))
+    lists = classes.where((F.size(rare) > 0) & (100 * n > percent * small)).select(F.explode(single).alias("key"), "doc", n.alias("n"), "parity")
+    subsets = classes.where((F.size(rare) > 0) & (n <= small)).select(F.explode(pairs).alias("key"), "doc", n.alias("n"), "parity")
     return lists.union(subsets)
 
 
@@ -155,10 +168,10 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
     docs = docs.select(F.col(doc_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = _signatures(docs, shingle, percent, bucket_counts(docs, shingle))
     classes = checkpointed(signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("doc"), F.min_by("rare", "doc_id").alias("rare"), F.min_by("scan", "doc_id").alias("scan")))
+        F.min("doc_id").alias("doc"), *[F.min_by(c, "doc_id").alias(c) for c in ("parity", "rare", "scan")]))
     postings = _postings(classes, small_size(classes, percent), percent)
     shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    live = checkpointed(postings.join(shared, "key"))
+    live = checkpointed(postings.join(shared.select("key"), "key"))
 
     ids = checkpointed(live.select(F.col("doc").alias("doc_id")).distinct())
 
@@ -171,23 +184,30 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
 
     sets = checkpointed(join_by_size(docs, ids, "doc_id", "left_semi").mapInArrow(read_sets, "doc_id bigint, hashes array<bigint>"))
     links, joined = [], None
-    live = live.withColumn("class", F.col("doc"))
+    live = live.withColumns({"class": F.col("doc"), "main": F.lit(None).cast("long"), "others": F.lit(0).cast("long")})
     while not live.isEmpty():
-        first = not links
-        salt = (F.lit(0).cast("long") if first else F.when(F.col("members") <= LIST_PIVOTS, F.col("doc"))
-                .otherwise(F.pmod(F.xxhash64("doc"), F.lit(LIST_PIVOTS))))
-        pivots = checkpointed(live.groupBy("key", salt.alias("salt")).agg(F.min(F.struct("doc", "class", "n")).alias("pivot"))
+        if links:
+            outside = live.where(F.col("class") != F.col("main"))
+            salt = F.when(F.col("others") <= LIST_PIVOTS, F.col("doc")).otherwise(F.pmod(F.xxhash64("doc"), F.lit(LIST_PIVOTS)))
+        else:
+            outside, salt = live, F.lit(0).cast("long")
+        pivots = checkpointed(outside.groupBy("key", salt.alias("salt")).agg(F.min(F.struct("doc", "class", "n", "parity")).alias("pivot"))
                               .select("key", "pivot"))
-        met = live.join(pivots, "key")
-        near = (100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")) & (F.col("class") != F.col("pivot.class"))
-        pairs = met.where(near).select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
+        differ = reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot.parity")[i])) for i in range(PARITY_WORDS)])
+        near = ((F.col("class") != F.col("pivot.class"))
+                & (100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n"))
+                & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("pivot.n"))))
+        pairs = live.join(pivots, "key").where(near).select(
+            F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
         links.append(checkpointed(_overlaps(pairs, sets, percent)))
         joined = connected_components(reduce(DataFrame.union, links))
-        live = live.drop("class", "members").join(pivots.select("key", F.col("pivot.doc").alias("doc")), ["key", "doc"], "left_anti")
+        live = live.select("key", "doc", "n", "parity").join(
+            pivots.select("key", F.col("pivot.doc").alias("doc")), ["key", "doc"], "left_anti")
         live = (live.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("class", F.coalesce("component", "doc")).drop("component"))
-        open_keys = live.groupBy("key").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
-        live = checkpointed(live.join(open_keys.where("low < high").select("key", "members"), "key"))
+        sizes = live.groupBy("key", "class").agg(F.count("*").alias("size"))
+        open_keys = sizes.groupBy("key").agg(F.max_by("class", "size").alias("main"), (F.sum("size") - F.max("size")).alias("others"))
+        live = checkpointed(live.join(open_keys.where("others > 0"), "key"))
     reps = classes.select("digest", "n_shingles", F.col("doc").alias("node"))
     reps = reps.join(joined, "node", "left") if links else reps.withColumn("component", F.col("node"))
     reps = reps.select("digest", "n_shingles", F.coalesce("component", "node").alias("component_id"))

@@ -69,6 +69,29 @@ def test_near_copies(spark):
     assert jaccard.similar_documents(table.limit(0)).count() == 0
 
 
+def test_edited_copies_against_all_pairs(spark, monkeypatch):
+    """A large group whose members are edited more or less, so that some link only through others and some not at all."""
+    monkeypatch.setattr(jaccard, "LIST_PIVOTS", 16)
+    random = np.random.default_rng(5)
+    texts = []
+    for edits in random.integers(0, 6, 150):
+        text = [f"w{i}" for i in range(80)]
+        for at in random.integers(0, 80, edits):
+            text[at] = f"x{random.integers(3)}"
+        texts.append(text)
+    sets = [{tuple(t[i:i + 3]) for i in range(len(t) - 2)} for t in texts]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 10 < len(set(component)) < 140
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = jaccard.similar_documents(table, shingle=3, percent=90)
+    assert dict(found.select("doc_id", "component_id").collect()) == dict(enumerate(component))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

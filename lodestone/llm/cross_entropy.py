@@ -1,13 +1,19 @@
 """Language-model scores: how much better a target model predicts each document than a background model.
 
-Both are bigram models smoothed with word frequencies, over one shared vocabulary of
-hashed words and word pairs. The background model counts all documents, the target model
-those that are trusted. A document's score is the mean over its words of the target
-model's loss less the background model's (the cross-entropy difference).
+Both are bigram models smoothed with word frequencies, over one shared vocabulary: all
+words of the corpus. The background model counts all documents, the target model those
+that are trusted. A document's score is the mean over its words of the target model's loss
+less the background model's (the cross-entropy difference).
+
+Every word and word pair has a count of its own, under a 64-bit hash, so the models grow
+with the corpus and no task holds one whole. Documents are cut into blocks. Each block
+sends its distinct hashes and their counts, in ranges of hashes; a range's counts are added
+up over all blocks, and the sums return to the blocks that asked for them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,60 +25,99 @@ from lodestone.llm import hashing
 from lodestone.llm.common import checkpointed, join_by_size
 from lodestone.session import ship_package
 
-WORD_BITS = 18
-PAIR_BITS = 20
+#: Bytes of text in a block, and about how many words a range of hashes stands for.
+BLOCK_BYTES = 1 << 22
+RANGE_WORDS = 1 << 20
 #: Share of the word-pair estimate in a prediction; word frequencies have the rest.
 PAIR_SHARE = 0.5
-
-
-def _slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For rows ``at`` to ``to``: the bounds of their words, each word's slot, and that of the pair it ends (-1 at a text's start)."""
-    for at, to in hashing.text_slices(texts):
-        hashes, bounds = hashing.word_hashes(texts[at:to])
-        word = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-        pair = np.full(len(hashes), -1)
-        joined = hashing.mix(hashes[:-1] * np.uint64(3) + hashes[1:])
-        pair[1:] = (joined >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-        pair[bounds[:-1][bounds[:-1] < len(pair)]] = -1
-        yield at, to, bounds, word, pair
-
-
-def _counts(docs: DataFrame) -> np.ndarray:
-    """Counts of all words and pairs by slot: of every document, and of the trusted ones."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)
-        for batch in batches:
-            good = batch.column(1).to_numpy(zero_copy_only=False)
-            for at, to, bounds, word, pair in _slots(batch.column(0)):
-                trusted = np.repeat(good[at:to], np.diff(bounds))
-                for row, chosen in ((total[0], slice(None)), (total[1], trusted)):
-                    np.add.at(row, word[chosen], 1)
-                    np.add.at(row, pair[chosen][pair[chosen] >= 0] + (1 << WORD_BITS), 1)
-        used = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "seen": total[0, used], "good": total[1, used]})
-
-    found = docs.select("text", "good").mapInArrow(count, "slot int, seen bigint, good bigint")
-    found = found.groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toArrow()
-    total = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)
-    total[:, found["slot"].to_numpy()] = found["seen"].to_numpy(), found["good"].to_numpy()
-    return total
-
-
-class _Model:
-    """Predicts words by their frequency and by how often they followed the word before."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        word, pair = counts[:1 << WORD_BITS].astype(np.float32), counts[1 << WORD_BITS:].astype(np.float32)
-        self.frequency = (word + 1) / (word.sum() + len(word))
-        self.word, self.pair = word, pair
-
-    def losses(self, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word; one that no pair ends, or that follows an unseen word, has its frequency."""
-        frequency = self.frequency[word]
-        before = np.where(pair >= 0, self.word[np.roll(word, 1)], 0)
-        follows = np.minimum(self.pair[pair] / np.maximum(before, 1), 1)
-        return -np.log(np.where(before > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * frequency, frequency))
+_SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with their first bytes side by side, then their second ones and so on."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    plain = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in compressed blocks, under random ids."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        for at, to in hashing.text_slices(batch["text"], BLOCK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                out.write_batch(batch.slice(at, to - at))
+            yield pa.RecordBatch.from_pydict({"block": [uuid.uuid4().bytes], "docs": [sink.getvalue().to_pybytes()]})
+
+
+class _Grams:
+    """The words and word pairs of a block. The last bit of a hash tells pairs from words."""
+
+    def __init__(self, docs: bytes) -> None:
+        self.docs = pa.ipc.open_stream(docs).read_all().combine_chunks().to_batches()[0]
+        texts, parts = self.docs["text"], []
+        for at, to in hashing.text_slices(texts):
+            parts.append(hashing.word_hashes(texts[at:to]))
+        word = np.concatenate([h for h, _ in parts])
+        self.sizes = np.concatenate([np.diff(b) for _, b in parts])
+        first = np.zeros(len(word) + 1, bool)
+        first[np.cumsum(self.sizes) - self.sizes] = True
+        #: Places of the words that follow another one in their text.
+        self.later = np.flatnonzero(~first[:-1])
+        pair = hashing.mix(word[self.later - 1] * np.uint64(3) + word[self.later])
+        every = np.concatenate([word & ~np.uint64(1), pair | np.uint64(1)])
+        self.hashes, self.place = np.unique(every, return_inverse=True)
+
+    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Negative log-probability of each word; one that starts a text, or follows an unseen word, has its frequency."""
+        size = int(self.sizes.sum())
+        word, pair = counts[self.place[:size]], counts[self.place[size:]]
+        chance = (word + 1) / (total + vocabulary)
+        before = word[self.later - 1]
+        mixed = PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance[self.later]
+        chance[self.later] = np.where(before > 0, mixed, chance[self.later])
+        return -np.log(chance)
+
+
+def _requests(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of each block with their counts, a row for each range of hashes that share their first ``bits``."""
+    for batch in batches:
+        for block, docs in zip(batch["block"], batch["docs"]):
+            grams = _Grams(docs.as_py())
+            good = np.repeat(grams.docs["good"].to_numpy(zero_copy_only=False), grams.sizes)
+            good = np.concatenate([good, good[grams.later]])
+            seen = np.bincount(grams.place, minlength=len(grams.hashes)).astype(np.int64)
+            trusted = np.bincount(grams.place[good], minlength=len(grams.hashes)).astype(np.int64)
+            part = (grams.hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            cuts = list(zip(starts, np.append(starts[1:], len(part))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.as_py()] * len(cuts), pa.binary()), pa.array(part[starts]),
+                 *(pa.array([_packed(x[at:to]) for at, to in cuts], pa.binary()) for x in (grams.hashes, seen, trusted))],
+                ["block", "part", "hashes", "seen", "good"])
+
+
+def _answers(rows: pa.Table) -> pa.Table:
+    """For each request of one range, the sums over all blocks; the first row also has the range's numbers of words."""
+    asked = [_unpacked(x.as_py(), np.uint64) for x in rows["hashes"]]
+    hashes, ends = np.concatenate(asked), np.cumsum([len(x) for x in asked])[:-1]
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    fresh = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    starts, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
+    is_word = hashes[starts] & np.uint64(1) == 0
+    columns, known = {"block": rows["block"], "part": rows["part"]}, {"vocabulary": int(is_word.sum())}
+    for name in ("seen", "good"):
+        sums = np.add.reduceat(np.concatenate([_unpacked(x.as_py(), np.int64) for x in rows[name]])[order], starts)
+        known[f"{name}_words"] = int(sums[is_word].sum())
+        back = np.empty(len(order), np.int64)
+        back[order] = sums[group]
+        columns[name] = pa.array([_packed(x) for x in np.split(back, ends)], pa.binary())
+    return pa.table(columns | {name: pa.array([n] + [0] * (len(rows) - 1), pa.int64()) for name, n in known.items()})
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,18 +133,27 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id"
     ship_package(spark)
     docs = docs.select(F.col(doc_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     good = checkpointed(trusted.select(F.col(doc_col).cast("long").alias("doc_id"), F.lit(True).alias("good")).distinct())
-    seen = _counts(join_by_size(docs, good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False))))
-    models = spark.sparkContext.broadcast((_Model(seen[1]), _Model(seen[0])))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, to, bounds, word, pair in _slots(batch.column(1)):
-                sizes = np.diff(bounds)
-                ends = np.concatenate([np.zeros((2, 1)), np.cumsum([m.losses(word, pair) for m in models.value], axis=1, dtype=float)], axis=1)
-                with np.errstate(invalid="ignore"):
-                    target, background = np.diff(ends[:, bounds], axis=1) / sizes
-                losses = [pa.array(x, pa.float64(), from_pandas=True) for x in (target, background, target - background)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at:to], pa.array(sizes, pa.int64()), *losses],
-                                                 ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-    return docs.mapInArrow(score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double")
+    docs = join_by_size(docs, good, "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word has about eight bytes.
+    bits = max(0, (size // 8 // RANGE_WORDS).bit_length())
+    blocks = checkpointed(docs.mapInArrow(_blocks, "block binary, docs binary"))
+    requests = blocks.mapInArrow(lambda batches: _requests(batches, bits), "block binary, part bigint, hashes binary, seen binary, good binary")
+    answers = checkpointed(requests.groupBy("part").applyInArrow(
+        _answers, "block binary, part bigint, seen binary, good binary, vocabulary bigint, seen_words bigint, good_words bigint"))
+    known = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("vocabulary", "seen_words", "good_words"))).first()
+    vocabulary, totals = known["vocabulary"], {"good": known["good_words"], "seen": known["seen_words"]}
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        grams, sums = _Grams(block["docs"][0].as_py()), sums.sort_by("part")
+        bounds, means = np.concatenate(([0], np.cumsum(grams.sizes))), []
+        for name, total in totals.items():
+            counts = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py(), np.int64) for x in sums[name])])
+            ends = np.concatenate(([0.0], np.cumsum(grams.losses(counts, total, vocabulary))))
+            with np.errstate(invalid="ignore"):
+                means.append(np.diff(ends[bounds]) / grams.sizes)
+        losses = [pa.array(x, pa.float64(), from_pandas=True) for x in (*means, means[0] - means[1])]
+        return pa.table([grams.docs["doc_id"], pa.array(grams.sizes, pa.int64()), *losses],
+                        ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+
+    return blocks.groupBy("block").cogroup(answers.select("block", "part", "seen", "good").groupBy("block")).applyInArrow(score, _SCORES)

@@ -1,7 +1,9 @@
 """The operators on small rows, against plain Python. All texts are made up for these tests."""
 
+import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -138,3 +140,31 @@ def test_language_scores_prefer_trusted_language(spark):
     trusted = spark.createDataFrame([(i,) for i in range(1, 10, 2)], "doc_id bigint")
     score = {r.doc_id: r.difference for r in cross_entropy.score_documents(table, trusted).collect()}
     assert max(score[i] for i in range(11, 20, 2)) < min(score[i] for i in range(0, 20, 2)) and score[99] is None
+
+
+def test_language_scores_from_exact_counts(spark, monkeypatch):
+    """Every word and pair counts for itself, however many others there are and however blocks and ranges fall."""
+    monkeypatch.setattr(cross_entropy, "RANGE_WORDS", 1000)
+    random = np.random.default_rng(8)
+    texts = [" ".join(f"w{n}" for n in random.zipf(1.3, 300) % 100_000) for _ in range(120)] + ["w1", "", None]
+    seen, good = Counter(), Counter()
+    for i, text in enumerate(texts):
+        found = (text or "").split()
+        for counts in (seen, good) if i % 3 == 0 else (seen,):
+            counts.update(found + list(zip(found, found[1:])))
+    vocabulary = sum(isinstance(g, str) for g in seen)
+
+    def loss(counts, found):
+        total, out = sum(n for g, n in counts.items() if isinstance(g, str)), 0
+        for before, word in zip([None, *found], found):
+            chance = (counts[word] + 1) / (total + vocabulary)
+            out -= math.log((counts[before, word] / counts[before] + chance) / 2 if counts[before] else chance)
+        return out / len(found)
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    assert cross_entropy.score_documents(table.where("doc_id > 120"), table).count() == 2
+    rows = {r.doc_id: r for r in cross_entropy.score_documents(table, table.where("doc_id % 3 = 0")).collect()}
+    assert len(rows) == len(texts) and rows[121].difference is None and rows[122].n_words == 0
+    for i, text in enumerate(texts[:121]):
+        expected = loss(good, text.split()), loss(seen, text.split())
+        assert (rows[i].target_loss, rows[i].background_loss) == pytest.approx(expected)

@@ -27,11 +27,21 @@ class Rule:
     version: int = 1
 
 
+#: What stands between the pieces of a key: white space, also in escaped form, and marks of quotes and strings.
+_GAP = r"""(?:[\s>"'+]|\\[nrt])*+"""
+#: A private key from its first line to its END line. Where that is missing, to the end of
+#: the lines of base64 text, before which there may be headers.
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z][A-Za-z-]*+: [^\r\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{20,}}+=*+)++"
+    r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/]++=*+(?=\s|\\|$))?)?")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 SPANS = "array<struct<start: bigint, end: bigint>>"

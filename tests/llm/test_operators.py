@@ -134,6 +134,18 @@ def test_quality_counts_and_secrets_in_one_ledger(spark):
     assert spark.read.parquet(ledger).count() == 2 * len(secrets.RULES)
 
 
+@pytest.mark.parametrize("head, tail", [
+    ("", "\n-----END RSA PRIVATE KEY-----"), ("", ""), ("Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", "")])
+def test_private_keys_are_redacted_whole(spark, head, tail):
+    # Not a real key: the lines are made up for this test.
+    body = "\n".join(["MIIEmadeUp+/" * 5 + "AAAA"] * 20 + ["c2hvcnQ="])
+    text = f"before\n-----BEGIN RSA PRIVATE KEY-----\n{head}{body}{tail}\n\nafter the key"
+    table = spark.createDataFrame([(1, text), (2, "-----BEGIN PRIVATE KEY----- starts a key")], "doc_id bigint, text string")
+    found = table.join(secrets.scan(table, new_run_dir(spark, "ledger")), "doc_id")
+    assert dict(found.select("doc_id", secrets.redacted(F.col("text"), F.col("found"))).collect()) == {
+        1: "before\n[private_key]\n\nafter the key", 2: "[private_key] starts a key"}
+
+
 def test_language_scores_prefer_trusted_language(spark):
     rows = [(i, "the cat sat on the mat " * 5 if i % 2 else "buy cheap pills now " * 5) for i in range(20)] + [(99, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")

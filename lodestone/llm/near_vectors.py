@@ -3,7 +3,8 @@
 Iterative quantisation learns, on a bounded sample, rotations that turn vectors into
 balanced bits. The codes are cut into chunks, and each chunk position has a hash table:
 vectors that share a chunk meet there. As many tables are used as the wanted recall needs
-for a pair right at the similarity threshold. Vectors that meet are compared by the
+for a pair right at the similarity threshold; how often the bits of such pairs agree is
+measured on the sample. Vectors of each length are searched by themselves. Vectors that meet are compared by the
 cosine of the originals. Equal vectors are merged first, and a crowded cell of a table is
 cut into blocks which are compared pair by pair, so that no task gets a whole crowd, and
 only counts and links between classes leave a task.
@@ -11,8 +12,10 @@ only counts and links between classes leave a task.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,11 @@ SAMPLE = 20_000
 ROUNDS = 30
 BLOCK = 1024
 RECALL = 0.98
+#: Sampled pairs, and bits of each, on which agreement is measured.
+PAIRS = 2_000
+PAIR_BITS = 256
+#: What an entry in a table costs, in comparisons of two vectors.
+ENTRY_COST = 256
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = ROUNDS) -> np.ndarray:
@@ -40,15 +48,39 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = ROUNDS) -> np.nd
     return rotation
 
 
-def table_plan(rows: int, least: float, recall: float = RECALL) -> tuple[int, int]:
-    """Bits per chunk and number of tables.
+def pairs_at(sample: np.ndarray, least: float, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``sample`` (unit vectors) with partners at the cosine ``least``.
 
-    Chunks are long enough that unrelated vectors rarely share one. Two vectors at the
-    least cosine differ in a bit with probability angle / pi.
+    Partners lie in the directions in which rows differ from each other, and in any direction.
     """
-    bits = min(30, max(8, math.ceil(math.log2(max(rows, 2)))))
-    same = (1 - math.acos(least) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - same))
+    random = np.random.default_rng(seed)
+    rows, one, other = (sample[random.integers(0, len(sample), PAIRS)] for _ in range(3))
+    noise = random.normal(size=rows.shape)
+    pairs = []
+    for way in (one - other + 1e-9 * noise, noise):
+        way = way - (way * rows).sum(axis=1, keepdims=True) * rows
+        way /= np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-300)
+        pairs.append((rows, least * rows + math.sqrt(max(0, 1 - least * least)) * way))
+    return pairs
+
+
+def table_plan(rows: int, agree: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
+    """Bits per chunk and number of tables, for the least work that finds the share ``recall`` of pairs.
+
+    ``agree`` has, for each kind of pair at the threshold, the share of equal bits of each
+    pair. Long chunks keep unrelated vectors apart but need more tables. With chunks of no
+    bits, one table compares all rows.
+    """
+    best = rows + ENTRY_COST, 0, 1
+    for bits in range(1, min(30, max(8, math.ceil(math.log2(max(rows, 2))))) + 1):
+        missed = 1 - agree ** bits
+        found = lambda tables: (1 - missed ** tables).mean(axis=1).min() >= recall
+        each = ENTRY_COST + rows / 2 ** bits
+        most = int(best[0] / each)
+        if most and found(most):
+            tables = bisect.bisect_left(range(1, most + 1), True, key=found) + 1
+            best = min(best, (tables * each, bits, tables))
+    return best[1:]
 
 
 def _linked_pairs(unit: np.ndarray, codes: np.ndarray, table: int, side: np.ndarray,
@@ -118,38 +150,18 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, kind: type, least: fl
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "links", "root"])
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label", seed: int = 7) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
-
-    Rows link if their labels are equal and not null and the cosine of their vectors is at
-    least ``least``; at that cosine RECALL of the links are found on average, and more above
-    it. ``component_id`` is the smallest id that links lead to; ``kept`` marks the rows that
-    have it themselves. Vectors that are null or zero, that hold null or non-finite values,
-    or whose length isn't the most common one, link with nothing. ``id_col`` is a long,
-    unique and not null. Other columns are ignored.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    kind = np.float32 if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else np.float64
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = rows.withColumn("size", F.when(usable & F.col("label").isNotNull(), F.size("vector")))
-    same = (F.xxhash64("vector").alias("h1"), F.xxhash64(F.reverse("vector")).alias("h2"))
-    lengths = rows.where("size IS NOT NULL").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return nothing
-    size = lengths["size"]
-    rows = checkpointed(rows.select("vec_id", "label", *same, F.when(F.col("size") == size, F.col("vector")).alias("vector")))
-    classes = checkpointed(rows.where("vector IS NOT NULL").groupBy("label", "h1", "h2").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+def _links(classes: DataFrame, size: int, kind: type, least: float, seed: int) -> DataFrame:
+    """``node, links, root`` for the vectors of length ``size`` that link with others."""
     sample = np.array([r[0] for r in classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()], float)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     centre = sample.mean(axis=0)
     crowd = classes.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits, tables = table_plan(crowd, least)
-    turn = np.concatenate([learn_rotation(sample - centre, seed + i) for i in range(-(-bits * tables // size))], axis=1)[:, :bits * tables]
+    turns = [learn_rotation(sample - centre, seed + i) for i in range(-(-PAIR_BITS // size))]
+    turn = np.concatenate(turns, axis=1)
+    signs = lambda x: (x - centre) @ turn >= 0
+    bits, tables = table_plan(crowd, np.array([(signs(a) == signs(b)).mean(axis=1) for a, b in pairs_at(sample, least, seed)]))
+    turns += [learn_rotation(sample - centre, seed + i) for i in range(len(turns), -(-bits * tables // size))]
+    turn = np.concatenate(turns, axis=1)[:, :bits * tables]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +185,33 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     meets = (meets.join(coded.drop("cells"), "id").withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
              .select("id", "copies", "vector", "codes", "side", *_GROUP))
     groups = meets.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
-    links = checkpointed(groups.mapInArrow(lambda batches: _compare(batches, size, kind, least), "node bigint, links bigint, root bigint"))
+    return checkpointed(groups.mapInArrow(lambda batches: _compare(batches, size, kind, least), "node bigint, links bigint, root bigint"))
+
+
+def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
+                    label_col: str = "label", seed: int = 7) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
+
+    Rows link if their labels are equal and not null and the cosine of their vectors is at
+    least ``least``; at that cosine RECALL of the links are found on average, and more above
+    it. ``component_id`` is the smallest id that links lead to; ``kept`` marks the rows that
+    have it themselves. Vectors of different lengths don't link. Those that are null or zero,
+    or that hold null or non-finite values, link with nothing. ``id_col`` is a long, unique
+    and not null. Other columns are ignored.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    kind = np.float32 if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else np.float64
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
+    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    same = (F.xxhash64("vector").alias("h1"), F.xxhash64(F.reverse("vector")).alias("h2"))
+    rows = checkpointed(rows.select("vec_id", "label", *same, F.when(usable & F.col("label").isNotNull(), F.col("vector")).alias("vector")))
+    classes = checkpointed(rows.where("vector IS NOT NULL").groupBy("label", "h1", "h2").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    sizes = [r[0] for r in classes.select(F.size("vector").alias("size")).distinct().orderBy("size").collect()]
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    links = reduce(DataFrame.union, [_links(classes.where(F.size("vector") == size), size, kind, least, seed) for size in sizes])
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = classes.select("label", "h1", "h2", "copies", F.col("id").alias("node"))

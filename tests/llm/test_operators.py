@@ -110,6 +110,28 @@ def test_vectors_link_by_label(spark):
     assert all(found[i].n_links == 0 for i in range(51, 56))
 
 
+def test_vectors_of_every_length_link(spark):
+    random = np.random.default_rng(4)
+    rows = [(100 * size + i, x.tolist(), 1) for size, n in ((16, 30), (8, 20)) for i, x in enumerate(random.normal(size=(n, size)))]
+    rows += [(i + 50, (np.array(x) * 1.5 + 0.001).tolist(), 1) for i, x, _ in rows]
+    found = near_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert len(found) == 100 and all(r.n_links > 0 and r.component_id // 100 == r.vec_id // 100 for r in found)
+
+
+@pytest.mark.parametrize("entry_cost", [1, near_vectors.ENTRY_COST])
+def test_recall_of_vectors_with_a_common_direction(spark, monkeypatch, entry_cost):
+    """Against all pairs. Cheap entries make the plan choose long chunks and many tables."""
+    monkeypatch.setattr(near_vectors, "ENTRY_COST", entry_cost)
+    random = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(unit(random.normal(size=(1500, 64))) + 1.2 * unit(random.normal(size=(1, 64))))
+    v = np.concatenate([base, unit(base + 0.36 * unit(random.normal(size=base.shape)))])
+    expected = int((v @ v.T >= 0.93).sum()) - len(v)
+    assert expected > 1000
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>, label int")
+    assert sum(r.n_links for r in near_vectors.similar_vectors(table).collect()) >= 0.95 * expected
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([(1, "http://A.Example.com/en/x?q"), (2, "http://www.example.com/en/"), (3, None), (4, "x")], "id int, url string")
     rules = spark.createDataFrame([("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")], "host string, path string, verdict string")

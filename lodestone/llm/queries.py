@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import cross_entropy, jaccard, mixing, near_vectors, packing, quality, secrets, token_files, tokens, url_rules, warc
+from lodestone.llm import (cross_entropy, jaccard, manifest, mixing, near_vectors, packing, pair_index, quality, secrets, token_files, tokens,
+                           url_rules, warc)
+from lodestone.llm.common import materialise
+from lodestone.llm.conversation_trie import conversation_trie
+from lodestone.llm.digests import number_list_digests
 from lodestone.session import new_run_dir
 from lodestone.sources.tables import read_table
 
@@ -98,3 +102,34 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy difference of every document between trusted documents and the whole corpus."""
     return cross_entropy.score_documents(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversation trie, with a digest of the conversations that end there."""
+    trie = conversation_trie(turns, conversations)
+    nodes = trie.nodes.join(number_list_digests(trie.ends, "node", "conv_id"), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document; report the number of ids and digests of ids and text."""
+    tokenizer = tokens.tokenizer_path("byte_bpe_50k.json")
+    encoded = pair_index.encode_texts(read_table(spark, folder, "documents"), tokenizer)
+    return pair_index.decode_texts(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Check received documents against the manifest of the originals.
+
+    ``documents`` have doc_id, source, lang, n_chars, text and ``received``, the text to check.
+    """
+    described = ["doc_id", "source", "lang", "n_chars"]
+    rows = documents.select("doc_id", "source", manifest.row_digest(*map(F.col, [*described, "text"])).alias("leaf"),
+                            manifest.row_digest(*map(F.col, [*described, "received"])).alias("received"))
+    proven = manifest.prove_rows(rows, new_run_dir(documents.sparkSession, "manifest"), "source", ["doc_id"], "leaf")
+    folded = materialise(proven, folded_root=manifest.folded_root(F.col("path"), F.col("row.received")))
+    return folded.select("row.doc_id", "row.leaf", "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

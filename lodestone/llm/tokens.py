@@ -26,7 +26,7 @@ CACHE_PIECES = 1_000_000
 SLICE_BYTES = 1 << 24
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Byte-level vocabularies write printable bytes as themselves and the others as letters from U+0100."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in plain]
@@ -45,7 +45,7 @@ class TextEncoder:
             config = json.load(file)
         self._specials = [t["content"] for t in config["added_tokens"]]
         self._pattern, self._lower = self._cutting_rule(config)
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._model = self._tokenizer.model
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}

@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.llm import hashing
-from lodestone.llm.tokens import BYTE_LEVEL_PATTERN, CACHE_PIECES, SLICE_BYTES, byte_letters
+from lodestone.llm.tokens import BYTE_LEVEL_PATTERN, byte_letters
 from lodestone.session import ship_package
 
 #: From here on, letters may be newer than the vocabulary library's own tables, which then cuts such texts itself.
 _NEWER_LETTERS = re.compile("[\u0530-\U0010ffff]")
 _GAP = -1
+#: Texts are encoded in slices of about this size, and a worker remembers so many pieces; both bound its memory.
+SLICE_BYTES = 1 << 22
+KNOWN_PIECES = 400_000
 
 
 class _Codes(dict):
@@ -146,7 +149,7 @@ class PairEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the bounds of each text's ids."""
-        if len(self._known) > CACHE_PIECES:
+        if len(self._known) > KNOWN_PIECES:
             self._forget()
         before, codes, ends = len(self._known), [], [0]
         for text in texts:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.sources.readers import parse_json_column
@@ -31,6 +31,19 @@ def purchase_stats(parsed: DataFrame) -> DataFrame:
                  F.max("orderTotal").alias("maxOrder")))
 
 
+def event_hour(ts: Column) -> Column:
+    """The start of the UTC hour of an ISO time; a time without an offset is UTC, and other texts give null."""
+    zoned = F.when(ts.rlike(r"(Z|[+-]\d{2}:?\d{2})\z"), ts).otherwise(F.concat(ts, F.lit("Z")))
+    instant = F.when(ts.rlike(r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), zoned.try_cast("timestamp"))
+    return F.timestamp_seconds(F.floor(instant.cast("bigint") / 3600) * 3600)
+
+
+def hourly_sales(events: DataFrame) -> DataFrame:
+    """Orders and revenue per UTC hour and category of raw events; unreadable bodies and times have a null hour."""
+    parsed = parse_events(events).select(event_hour(F.col("ts")).alias("hour"), "productCategory", "orderTotal")
+    return parsed.groupBy("hour", "productCategory").agg(F.count(F.lit(1)).alias("orders"), F.sum("orderTotal").alias("revenue"))
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view so SQL text can use it."""
     df.createOrReplaceTempView(name)

@@ -57,13 +57,13 @@ def parse_movies(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parts = _fields(F.col(line_col))
     title_field = F.get(parts, 1)
-    year_text = F.regexp_extract(title_field, r" \((\d{4})\)$", 1)
+    year_text = F.regexp_extract(title_field, r" \(([0-9]{4})\)\z", 1)
     has_year = year_text != ""
-    genre_field = F.regexp_replace(F.get(parts, 2), r"\|+$", "")
+    genre_field = F.regexp_replace(F.get(parts, 2), r"\|+\z", "")
     genres = F.when(genre_field == "", F.array().cast("array<string>")).otherwise(F.split(genre_field, r"\|", -1))
     return (lines.where(F.size(parts) == 3)
             .select(F.get(parts, 0).cast("int").alias("movie_id"),
-                    F.when(has_year, F.regexp_replace(title_field, r" \(\d{4}\)$", "")).otherwise(title_field)
+                    F.when(has_year, F.regexp_replace(title_field, r" \([0-9]{4}\)\z", "")).otherwise(title_field)
                     .alias("title"),
                     F.when(has_year, year_text.cast("int")).otherwise(F.lit(-1)).alias("year"),
                     genres.alias("genres")))

@@ -106,8 +106,12 @@ def frequent_clients(parsed: DataFrame, n: int = 250, limit: int | None = None)
 
 def top_endpoints(parsed: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` most requested endpoints, ties by endpoint ascending, with rank 1..k."""
-    top = (parsed.groupBy("endpoint").count()
-           .orderBy(F.desc("count"), F.asc("endpoint")).limit(k))
+    return rank_endpoints(parsed.groupBy("endpoint").count(), k)
+
+
+def rank_endpoints(counts: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` of ``counts`` (endpoint, count) with their rank."""
+    top = counts.orderBy(F.desc("count"), F.asc("endpoint")).limit(k)
     # The window runs over at most k rows left by the limit.
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("endpoint")))
     return top.select("endpoint", "count", rank.cast("int").alias("rank"))
@@ -184,6 +188,34 @@ def access_log_report(logs: DataFrame, line_col: str = "line", top_k: int = 25,
     return methods.unionByName(tops.toDF(*cols)).unionByName(clients.toDF(*cols)).unionByName(sizes.toDF(*cols))
 
 
+def log_totals(logs: DataFrame, line_col: str = "line") -> DataFrame:
+    """Totals behind the web log report, one row per method, endpoint and client and one over all lines.
+
+    Each line adds to four of them in one aggregation, which a stream can keep as well.
+    """
+    parsed = parse_access_log(logs, line_col, keep=())
+    groups = [("method", F.col("method")), ("top_endpoint", F.col("endpoint")), ("frequent_client", F.col("ip_address")),
+              ("size", F.lit(None).cast("string"))]
+    parts = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item"),
+                               F.when(F.lit(name == "size"), F.col("content_size")).alias("content_size")) for name, item in groups])
+    return parsed.select(F.inline(parts)).groupBy("report", "item").agg(
+        F.count(F.lit(1)).alias("count"), _total_size().alias("total"), F.max("content_size").alias("largest"),
+        F.min("content_size").alias("smallest"))
+
+
+def report_of_totals(totals: DataFrame, top_k: int = 25, client_threshold: int = 250) -> DataFrame:
+    """The rows of ``access_log_report`` from ``log_totals``."""
+    value = F.col("count").cast("double").alias("value")
+    part = lambda name: totals.where(F.col("report") == name)
+    methods = part("method").select("report", "item", value)
+    tops = part("top_endpoint").orderBy(F.desc("count"), F.asc("item")).limit(top_k).select("report", "item", value)
+    clients = part("frequent_client").where(F.col("count") > client_threshold).select("report", "item", value)
+    total = part("size").agg(*[F.max(c).alias(c) for c in ("count", "total", "largest", "smallest")])
+    sizes = total.selectExpr("stack(4, 'size_avg', CAST(total AS DOUBLE) / count, 'size_max', CAST(largest AS DOUBLE),"
+                             " 'size_min', CAST(smallest AS DOUBLE), 'size_sum', CAST(total AS DOUBLE)) AS (report, value)")
+    return methods.union(tops).union(clients).union(sizes.select("report", F.lit(None).cast("string").alias("item"), "value"))
+
+
 def access_log_rdd_report(logs: DataFrame, line_col: str = "line", top_k: int = 10,
                           client_threshold: int = 10, client_limit: int = 100,
                           max_codes: int = 100) -> DataFrame:

@@ -56,13 +56,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def parse_json_column(df: DataFrame, body_col: str = "body", schema: T.StructType = PURCHASE_SCHEMA,
                       keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a column of JSON objects under ``schema`` in one pass; bodies that are
-    no JSON object give nulls and their text in ``_corrupt_record``."""
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    """Parse a column of JSON objects under ``schema`` in one pass; bodies that are not
+    exactly one complete object give nulls and their text in ``_corrupt_record``.
+
+    A value of another type than its field's gives a null field. The parser itself stops
+    after the first value it can read, so it gets the body as the first of two elements:
+    only a whole object leaves a list of two.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     body = F.col(body_col)
-    parsed = df.select(*keep, body.alias("_body"), F.from_json(body, schema, options).alias("_j"))
-    good = F.col("_body").rlike(r"^\s*\{") & F.col("_j._corrupt_record").isNull()
-    return parsed.select(*keep, *(F.when(good, F.col("_j")[f.name]).alias(f.name) if f.name != "_corrupt_record"
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), T.ArrayType(schema), options)
+    parsed = df.select(*keep, body.alias("_body"), listed.alias("_list"))
+    good = F.coalesce((F.size("_list") == 2) & F.get("_list", F.lit(0)).isNotNull(), F.lit(False))
+    return parsed.select(*keep, *(F.when(good, F.get("_list", F.lit(0))[f.name]).alias(f.name) if f.name != "_corrupt_record"
                                   else F.when(~good, F.col("_body")).alias(f.name) for f in schema.fields))
 
 

@@ -4,11 +4,8 @@ Sources are folders of Parquet files (``readStream``) under a declared
 schema. Progress and aggregation state live in a checkpoint folder, so a
 stopped job resumes where it stopped, neither losing nor double-counting rows.
 
-Keyed running counts use a *changelog* sink: in update mode each micro-batch
-writes only the keys it changed to ``<out>/batch_id=<n>``, overwriting that
-folder when a batch is replayed after a failure, so the sink is idempotent and
-each batch writes only what changed. The current table is the newest row per
-key (``max_by`` over the batch id), a distributed aggregation.
+Keyed running totals go to a changelog store: each micro-batch adds only the keys it
+changed, and ``changelog.compact`` keeps reading cheap while the stream goes on.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lodestone.functions import text as tf
 from lodestone.functions.mail import mail_text_udf
 from lodestone.operators import purchases
-from lodestone.operators.weblog import parse_access_log
+from lodestone.operators.weblog import parse_access_log, rank_endpoints
 from lodestone.session import ship_package
+from lodestone.streaming import changelog
 
 ACCESS_LOG_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("source", T.StringType()),
                                   T.StructField("line", T.StringType())])
@@ -52,31 +50,16 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 
 def start_changelog(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
-    """Write an update-mode aggregation as a changelog under ``out_path``."""
+    """Write an update-mode aggregation to the changelog store ``out_path``."""
     root = out_path.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint,
-                  available_now, processing_time)
-
-
-def _has_batches(spark: SparkSession, out_path: str) -> bool:
-    """Whether a stream has written anything yet. Faults of the store are raised, not taken for an empty table."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path.rstrip('/')}/batch_id=*")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+    changelog.open_store(agg.sparkSession, root)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(lambda rows, batch: changelog.add_batch(rows, root, batch)),
+                  checkpoint, available_now, processing_time)
 
 
-def read_changelog(spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str],
-                   schema: str) -> DataFrame:
-    """The current table of a changelog: the newest row per key."""
-    if not _has_batches(spark, out_path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(out_path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+def read_changelog(spark: SparkSession, out_path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current totals of a changelog store, one row per key."""
+    return changelog.read_totals(spark, out_path.rstrip("/"), keys, schema)
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
@@ -100,33 +83,10 @@ def purchase_counts(events: DataFrame) -> DataFrame:
     return purchases.purchase_stats(purchases.parse_events(events))
 
 
-def start_top_endpoints(lines: DataFrame, out_path: str, checkpoint: str, k: int = 25,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the ``k`` most requested endpoints.
-
-    The counts per endpoint are complete-mode state; after each batch only the
-    top ``k`` (a per-partition top-k and a merge) are written, to
-    ``<out_path>/batch_id=<n>``; ``read_top_endpoints`` returns the newest.
-    """
-    top = endpoint_counts(lines).orderBy(F.desc("count"), F.asc("endpoint")).limit(k)
-    root = out_path.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("endpoint")))
-        (batch.select("endpoint", "count", rank.cast("int").alias("rank"))
-         .write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}"))
-
-    return _start(top.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint,
-                  available_now, processing_time)
-
-
-def read_top_endpoints(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest top-endpoint table written by ``start_top_endpoints``."""
-    if not _has_batches(spark, out_path):
-        return spark.createDataFrame([], "endpoint string, count bigint, rank int")
-    log = spark.read.parquet(out_path)
-    newest = log.agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, "batch_id").select("endpoint", "count", "rank")
+def read_top_endpoints(spark: SparkSession, out_path: str, k: int = 25) -> DataFrame:
+    """The ``k`` most requested endpoints of a store of ``endpoint_counts``, with rank 1..k."""
+    counts = read_changelog(spark, out_path, ["endpoint"], "endpoint string, count bigint")
+    return rank_endpoints(counts, k)
 
 
 def start_spam_scoring(spark: SparkSession, mails: DataFrame, model_path: str, out_path: str, checkpoint: str,

@@ -26,7 +26,7 @@ def test_status_counts_survive_restart(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     _run_twice(spark, logs, "line_id", tmp_path, jobs.ACCESS_LOG_SCHEMA,
                lambda s, c: jobs.start_changelog(jobs.status_counts(s), out, c))
-    got = jobs.read_changelog(spark, out, ["response_code"], ["count"], "response_code int, count bigint")
+    got = jobs.read_changelog(spark, out, ["response_code"], "response_code int, count bigint")
     assert rows_of(got) == rows_of(weblog.response_code_counts(weblog.parse_access_log(logs), None))
 
 
@@ -34,7 +34,7 @@ def test_top_endpoints_survive_restart(spark, data_root, tmp_path):
     logs = spark.read.parquet(f"{data_root}/odd/access_log.parquet")
     out = str(tmp_path / "top")
     _run_twice(spark, logs, "line_id", tmp_path, jobs.ACCESS_LOG_SCHEMA,
-               lambda s, c: jobs.start_top_endpoints(s, out, c, k=25))
+               lambda s, c: jobs.start_changelog(jobs.endpoint_counts(s), out, c))
     got = jobs.read_top_endpoints(spark, out)
     assert rows_of(got) == rows_of(weblog.top_endpoints(weblog.parse_access_log(logs), 25))
 
@@ -44,14 +44,14 @@ def test_word_and_purchase_counts_survive_restart(spark, data_root, tmp_path):
     out = str(tmp_path / "words")
     _run_twice(spark, corpus, "line_id", tmp_path / "w", jobs.CORPUS_SCHEMA,
                lambda s, c: jobs.start_changelog(jobs.word_counts(s), out, c))
-    got = jobs.read_changelog(spark, out, ["word"], ["count"], "word string, count bigint")
+    got = jobs.read_changelog(spark, out, ["word"], "word string, count bigint")
     assert rows_of(got) == rows_of(text.word_count(corpus))
     events = spark.read.parquet(f"{data_root}/odd/purchase_events.parquet")
     out = str(tmp_path / "purchases")
     _run_twice(spark, events, "event_id", tmp_path / "p", jobs.PURCHASE_EVENT_SCHEMA,
                lambda s, c: jobs.start_changelog(jobs.purchase_counts(s), out, c))
     keys = list(purchases.REPORT_KEYS)
-    got = jobs.read_changelog(spark, out, keys, ["numOrders", "minOrder", "maxOrder"],
+    got = jobs.read_changelog(spark, out, keys,
                               "productCategory string, paymentType string, buyingLocation string, "
                               "numOrders bigint, minOrder double, maxOrder double")
     assert rows_of(got) == rows_of(purchases.purchase_stats(purchases.parse_events(events)))

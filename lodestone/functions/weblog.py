@@ -68,3 +68,34 @@ def format_log_line(ip: Column, identd: Column, user: Column, time: Column, meth
     """Render fields back to a Common Log Format line."""
     return F.format_string('%s %s %s [%s] "%s %s %s" %d %d',
                            ip, identd, user, time, method, endpoint, protocol, code, size)
+
+
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_MOMENT_PATTERN = (r"\A(\d{2})/(" + "|".join(_MONTHS) + r")/(\d{4}):([01]?\d|2[0-3]):([0-5]\d):([0-5]\d)\s([+\-])(\d{2})([0-5]\d)\z")
+_MAX_OFFSET_MINUTES = 18 * 60
+
+
+def moment_parts(date_time: Column) -> Column:
+    """The nine parts of a request time such as ``01/Mar/2026:0:10:00 +0100``."""
+    return F.split(F.regexp_replace(date_time, _MOMENT_PATTERN, "$1 $2 $3 $4 $5 $6 $7 $8 $9"), " ")
+
+
+def moment_seconds(parts: Column) -> Column:
+    """Epoch seconds of ``moment_parts``; null unless they are a real moment.
+
+    No such date, time of day or offset (18 hours at most) is not real. The session's time zone plays no part.
+    """
+    part = lambda i: F.get(parts, F.lit(i))
+    number = lambda i: part(i).try_cast("bigint")
+    month = F.lpad((F.floor(F.position(part(1), F.lit("".join(_MONTHS))) / 3) + 1).cast("string"), 2, "0")
+    day = F.concat_ws("-", part(2), month, part(0)).try_cast("date")
+    offset = number(7) * 60 + number(8)
+    sign = F.when(part(6) == "-", 1).otherwise(-1)
+    seconds = F.unix_date(day).cast("bigint") * 86400 + number(3) * 3600 + number(4) * 60 + number(5) + sign * offset * 60
+    return F.when((F.size(parts) == 9) & (offset <= _MAX_OFFSET_MINUTES), seconds)
+
+
+def referer(line: Column) -> Column:
+    """The quoted text after the size of a Combined line as written; null if it is missing, empty or ``-``."""
+    quoted = F.regexp_extract(line, LOG_PATTERN + ' "([^"]*)"', 10)
+    return F.when(~quoted.isin("", "-"), quoted)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from lodestone.functions import weblog as wl
 
 
-def parse_access_log(logs: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Parse lines into nine typed fields, dropping lines that do not match.
+def parse_access_log(logs: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",),
+                     unparsed: bool = False) -> DataFrame:
+    """Parse lines into nine typed fields, dropping lines that do not match, or with
+    ``unparsed`` keeping them with null fields.
 
     ``keep`` names input columns carried through unchanged (the line id by default).
 
@@ -40,7 +42,8 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", keep: tuple[str, .
                    field(8).try_cast("bigint").alias("content_size"))
     rows = split.select(*kept, F.when(F.col("_p").isNotNull(), row).alias("_r"))
     # A null array makes inline emit nothing; no lambda, so the generator stays cheap.
-    return rows.select(*kept, F.inline(F.when(F.col("_r.content_size").isNotNull(), F.array("_r"))))
+    emit = F.inline_outer if unparsed else F.inline
+    return rows.select(*kept, emit(F.when(F.col("_r.content_size").isNotNull(), F.array("_r"))))
 
 
 def drop_unparsed(logs: DataFrame, line_col: str = "line") -> DataFrame:
@@ -269,6 +272,41 @@ def hourly_requests(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def with_request_seconds(parsed: DataFrame, name: str = "seconds") -> DataFrame:
+    """Add the epoch seconds of ``date_time``, null if it is no real moment.
+
+    The parts come out of a generator, so that the pattern runs once per row.
+    """
+    parts = parsed.select("*", F.inline(F.array(F.struct(wl.moment_parts(F.col("date_time")).alias("_parts")))))
+    return parts.withColumn(name, wl.moment_seconds(F.col("_parts"))).drop("_parts")
+
+
+def sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per client: its requests by time, cut where more than ``gap_seconds`` pass without one.
+
+    Requests without a real time are left out. All requests of a client within one span of
+    ``gap_seconds`` are in one visit, so they are combined first, in each task. A busy
+    client then has one row per span, and only these are put in order.
+    """
+    timed = with_request_seconds(parsed.select("ip_address", "date_time"), "s")
+    spans = timed.groupBy("ip_address", F.floor(F.col("s") / gap_seconds).alias("span")).agg(
+        F.min("s").alias("first"), F.max("s").alias("last"), F.count(F.lit(1)).alias("requests")).where(F.col("first").isNotNull())
+    in_order = Window.partitionBy("ip_address").orderBy("span")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_seconds, F.lit(True))
+    visits = spans.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
+    return visits.groupBy("ip_address", "visit").agg(
+        F.timestamp_seconds(F.min("first")).alias("session_start"), F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("requests").alias("requests")).drop("visit")
+
+
+def broken_links(logs: DataFrame, line_col: str = "line") -> DataFrame:
+    """Requests answered 404 per endpoint and referring page, with the exact number of different clients."""
+    missing = parse_access_log(logs, line_col, keep=(line_col,)).where("response_code = 404")
+    referer = wl.referer(F.col(line_col)).alias("referer")
+    return missing.select("endpoint", referer, "ip_address").groupBy("endpoint", "referer").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip_address").alias("clients"))
+
+
 def approx_distinct_clients(parsed: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct client addresses per status code.
 
@@ -415,3 +453,35 @@ UNION ALL SELECT 'client', ip_address, NULL FROM (
 UNION ALL SELECT 'top_endpoint', endpoint, n FROM (
   SELECT endpoint, count(*) AS n FROM p GROUP BY endpoint ORDER BY n DESC, endpoint LIMIT 10)
 """
+
+_NUMBERED_MONTHS = "strpos('JanFebMarAprMayJunJulAugSepOctNovDec', t[2]) // 3 + 1"
+# Epoch seconds of each parsed line with a real time.
+TIMED_LOG_SQL = f"""
+SELECT *, epoch(day)::BIGINT + t[4]::BIGINT * 3600 + t[5]::BIGINT * 60 + t[6]::BIGINT
+          - (t[7] || '1')::BIGINT * (t[8][1:2]::BIGINT * 3600 + t[8][3:4]::BIGINT * 60) AS seconds
+FROM (SELECT *, TRY_CAST(t[3] || '-' || lpad(({_NUMBERED_MONTHS})::VARCHAR, 2, '0') || '-' || t[1] AS DATE) AS day
+      FROM (SELECT *, regexp_extract_all(date_time, '[0-9]+|[A-Za-z]+|[+-]') AS t FROM ({PARSED_LOG_SQL})
+            WHERE regexp_matches(date_time, '^[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:'
+                                 '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]{_WS}[+-](0[0-9][0-5][0-9]|1[0-7][0-5][0-9]|1800)$')))
+WHERE day IS NOT NULL
+"""
+SESSIONS_SQL = f"""
+SELECT ip_address, make_timestamp(min(seconds) * 1000000) AS session_start, make_timestamp(max(seconds) * 1000000) AS session_end,
+       count(*) AS requests
+FROM (SELECT *, sum(begins) OVER (PARTITION BY ip_address ORDER BY seconds, line_id) AS visit
+      FROM (SELECT *, CASE WHEN seconds - lag(seconds) OVER (PARTITION BY ip_address ORDER BY seconds, line_id) <= 1800
+                           THEN 0 ELSE 1 END AS begins FROM ({TIMED_LOG_SQL})))
+GROUP BY ip_address, visit
+"""
+BROKEN_LINKS_SQL = f"""
+SELECT endpoint, referer, count(*) AS requests, count(DISTINCT ip_address) AS clients
+FROM (SELECT p.endpoint, p.ip_address,
+             nullif(nullif(regexp_extract(substr(l.line, length(regexp_extract(l.line, '{LOG_PATTERN_RE2}', 0)) + 1),
+                                          '^ "([^"]*)"', 1), ''), '-') AS referer
+      FROM ({PARSED_LOG_SQL}) p JOIN access_log l USING (line_id) WHERE p.response_code = 404)
+GROUP BY endpoint, referer
+"""
+LOADED_PER_DAY_SQL = f"""
+SELECT l.source, CAST(make_timestamp(t.seconds * 1000000) AS DATE) AS day, count(*) AS lines
+FROM access_log l LEFT JOIN ({TIMED_LOG_SQL}) t USING (line_id) GROUP BY 1, 2
+"""

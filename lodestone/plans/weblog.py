@@ -80,3 +80,13 @@ def approx_top_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed requests per UTC hour of their logged time."""
     return ops.hourly_requests(_parsed(spark, folder).select("date_time"))
+
+
+def sessionized_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per client address, cut by gaps of over 30 minutes."""
+    return ops.sessions(_parsed(spark, folder))
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing pages with the addresses that linked to them."""
+    return ops.broken_links(_logs(spark, folder))

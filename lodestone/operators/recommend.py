@@ -79,15 +79,20 @@ def split_ratings(ratings: DataFrame, share: float = 0.9, seed: int = DEFAULT_SE
     return ratings.where(flag), ratings.where(~flag)
 
 
-def als(rank: int = 8, max_iter: int = 10, reg_param: float = 0.1, seed: int = DEFAULT_SEED) -> ALS:
-    """Explicit-feedback ALS on (user_id, movie_id, rating); unseen ids are dropped when scoring."""
-    return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="user_id", itemCol="movie_id",
+def als(rank: int = 8, max_iter: int = 10, reg_param: float = 0.1, seed: int = DEFAULT_SEED, blocks: int = 10) -> ALS:
+    """Explicit-feedback ALS on (user_id, movie_id, rating); unseen ids are dropped when scoring.
+
+    Users and movies are each divided into ``blocks``, which bounds the tasks that fit at once.
+    """
+    return ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg_param, userCol="user_id", itemCol="movie_id",
                ratingCol="rating", coldStartStrategy="drop", seed=seed)
 
 
 def fit_als(train: DataFrame, rank: int = 8, max_iter: int = 10, reg_param: float = 0.1,
-            seed: int = DEFAULT_SEED) -> ALSModel:
-    return als(rank, max_iter, reg_param, seed).fit(train.select("user_id", "movie_id", "rating"))
+            seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
+    """Fit ``als`` with as many ``blocks`` as the session runs tasks at once, or as given."""
+    blocks = blocks or train.sparkSession.sparkContext.defaultParallelism
+    return als(rank, max_iter, reg_param, seed, blocks).fit(train.select("user_id", "movie_id", "rating"))
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -113,7 +118,7 @@ class SearchResult:
 def tune_als(spark: SparkSession, train: DataFrame, ranks: Sequence[int] = (4, 8),
              max_iters: Sequence[int] = (10, 15), reg_params: Sequence[float] = (0.1, 0.05),
              inner_share: float = 0.9, outer_share: float = 0.9, seed: int = DEFAULT_SEED,
-             parallelism: int | None = None) -> SearchResult:
+             parallelism: int | None = None, blocks: int | None = None) -> SearchResult:
     """Grid search by validation RMSE on a second hash split of the training rows.
 
     The validation part is the top ``1 - inner_share`` of the training buckets,
@@ -128,22 +133,19 @@ def tune_als(spark: SparkSession, train: DataFrame, ranks: Sequence[int] = (4, 8
     points = [(r, m, g) for r in ranks for m in max_iters for g in reg_params]
 
     def score(point):
-        r, m, g = point
-        model = fit_als(inner, r, m, g, seed)
+        model = fit_als(inner, *point, seed, blocks)
         return metrics.rmse_value(model.transform(valid), "rating", "prediction")
 
-    workers = parallelism or min(len(points), 8)
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        scores = list(pool.map(score, points))
-    best = min(range(len(points)), key=lambda i: (float("inf") if scores[i] is None else scores[i], i))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or min(len(points), 8))) as pool:
+            scores = list(pool.map(score, points))
+        best = min(range(len(points)), key=lambda i: (float("inf") if scores[i] is None else scores[i], i))
+        model = fit_als(data, *points[best], seed, blocks)
+    finally:
+        data.unpersist()
     rows = [(r, m, float(g), None if s is None else float(s), i == best)
             for i, ((r, m, g), s) in enumerate(zip(points, scores))]
-    schema = "rank int, max_iter int, reg_param double, rmse double, chosen boolean"
-    grid = spark.createDataFrame(rows, schema)
-    r, m, g = points[best]
-    model = fit_als(train, r, m, g, seed)
-    data.unpersist()
-    return SearchResult(grid, model)
+    return SearchResult(spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, rmse double, chosen boolean"), model)
 
 
 def flatten_recommendations(recs: DataFrame, user_col: str = "user_id", list_col: str = "recommendations",
@@ -165,6 +167,13 @@ def recommend_for_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     return flatten_recommendations(model.recommendForAllUsers(n))
 
 
+def recommend_for_all_movies(model: ALSModel, n: int = 10) -> DataFrame:
+    """The ``n`` best-scoring users for every movie with factors."""
+    recs = model.recommendForAllItems(n).select("movie_id", F.posexplode("recommendations").alias("pos", "r"))
+    return recs.select("movie_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user_id").alias("user_id"),
+                       F.col("r.rating").cast("float").alias("score"))
+
+
 def known_users(ratings: DataFrame, user_ids: Sequence[int] | DataFrame = DEFAULT_USERS) -> DataFrame:
     """The requested ids that occur as a rating's user.
 

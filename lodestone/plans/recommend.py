@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodestone.operators import metrics
+from lodestone.operators import metrics, ranking
 from lodestone.operators import recommend as rec
 from lodestone.operators.classify import JobResult
-from lodestone.session import shared_dir
-from lodestone.sources.tables import read_table
+from lodestone.sources.tables import read_table, stored
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +23,7 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, folder: str):
-    shared_dir(spark)  # ALS checkpoints its factor lineage there every 10 rounds
-    ratings = _ratings(spark, folder)
+    ratings = stored(_ratings(spark, folder), "ratings")  # ALS also checkpoints its factors in the shared folder
     train, test = rec.split_ratings(ratings, 0.9)
     return ratings, train, test, rec.fit_als(train)
 
@@ -54,8 +53,7 @@ def als_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_als(spark: SparkSession, folder: str) -> DataFrame:
     """The 8-point search over the training side; one row per grid point."""
-    shared_dir(spark)
-    train, _ = rec.split_ratings(_ratings(spark, folder), 0.9)
+    train, _ = rec.split_ratings(stored(_ratings(spark, folder), "ratings"), 0.9)
     return rec.tune_als(spark, train).grid
 
 
@@ -79,8 +77,7 @@ def movie_recommender_job(spark: SparkSession, folder: str, user_ids: Sequence[i
                           n: int = 10) -> JobResult:
     """Parse, split 90/10, fit ALS, report test RMSE over seen pairs, the 8-point search
     and ``n`` titled recommendations for each requested user."""
-    shared_dir(spark)
-    ratings = _ratings(spark, folder)
+    ratings = stored(_ratings(spark, folder), "ratings")
     train, test = rec.split_ratings(ratings, 0.9)
     # The fit and the search are independent; they run side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -94,3 +91,25 @@ def movie_recommender_job(spark: SparkSession, folder: str, user_ids: Sequence[i
 
 def movie_recommender(spark: SparkSession, folder: str) -> DataFrame:
     return movie_recommender_job(spark, folder).result
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every movie, the ``n`` others that raters see most alike."""
+    near = ranking.similar_items(_fit(spark, folder)[3].itemFactors, n)
+    return near.select(F.col("id").alias("movie_id"), "rank", F.col("similar_id").alias("similar_movie_id"), "similarity")
+
+
+def recommender_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall at 10 of the factorisation and of the most-rated movies."""
+    _, train, test, model = _fit(spark, folder)
+    return ranking.ranking_quality(model, train, test)
+
+
+def movie_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-rated movies of every genre."""
+    return ranking.movie_charts(_ratings(spark, folder), _movies(spark, folder))
+
+
+def recommend_for_all_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` users with the highest scores for every movie with factors."""
+    return rec.recommend_for_all_movies(_fit(spark, folder)[3], n)

@@ -10,8 +10,9 @@ the lowest cost over all documents. Every candidate is then compared exactly.
 Equal sets are merged first. Within a list, all documents are first compared with one member.
 Most near copies thereby fall into one class, and only those outside the largest class of a
 list are compared with its other members, so a group of near copies costs in proportion to
-its size, not to the number of its pairs. Short parity maps of the sets tell most pairs that
-differ too much apart before their sets are fetched; they never reject a similar pair.
+its size, not to the number of its pairs. Parity maps of the sets, short ones first and then
+long ones, tell pairs that differ too much apart; they never reject a similar pair. Whole
+sets are fetched only for the pairs that are left.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ from lodestone.session import ship_package
 BUCKET_BITS = 18
 #: Up to this many documents outside a list's largest class are compared with all its members at once, more in turns.
 LIST_PIVOTS = 2048
-#: 64-bit words of a parity map.
+#: 64-bit words of a short and of a long parity map.
 PARITY_WORDS = 4
+LONG_PARITY_WORDS = 64
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -56,12 +58,12 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
 
 
-def _parity(hashes: np.ndarray) -> np.ndarray:
+def _parity(hashes: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """A bit map that tells whether an odd number of the hashes falls on each bit.
 
     Where the maps of two sets differ, so do the sets: by at least as many members.
     """
-    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
@@ -136,22 +138,45 @@ def small_size(classes: DataFrame, percent: int) -> int:
 
 
 def _postings(classes: DataFrame, small: int, percent: int) -> DataFrame:
-    """``key, doc, n, parity``: the keys under which each class looks for others."""
+    """``key, doc``: the keys under which each class looks for others."""
     rare, n = F.col("rare"), F.col("n_shingles")
     single = F.slice("rare", 1, F.size("rare") - 1)
     pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(
         F.slice(rare, i + 2, F.size(rare)), lambda b: F.xxhash64(a, b))))
-    lists = classes.where((F.size(rare) > 0) & (100 * n > percent * small)).select(F.explode(single).alias("key"), "doc", n.alias("n"), "parity")
-    subsets = classes.where((F.size(rare) > 0) & (n <= small)).select(F.explode(pairs).alias("key"), "doc", n.alias("n"), "parity")
+    lists = classes.where((F.size(rare) > 0) & (100 * n > percent * small)).select(F.explode(single).alias("key"), "doc")
+    subsets = classes.where((F.size(rare) > 0) & (n <= small)).select(F.explode(pairs).alias("key"), "doc")
     return lists.union(subsets)
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _for_both(pairs: DataFrame, docs: DataFrame, shingle: int, words: int | None = None) -> DataFrame:
+    """Add to each pair the sets of both documents (``of_a``, ``of_b``), or with ``words`` their parity maps, and the sets' sizes.
+
+    They are made from the texts of the paired documents alone.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(_sets(batch, shingle))
+            for at in range(0, len(rows), 1000):
+                doc, hashes = zip(*rows[at:at + 1000])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc, pa.int64()), pa.array([len(h) for h in hashes], pa.int64()),
+                     _longs([_parity(h, words) for h in hashes] if words else hashes)], ["doc_id", "n", "of"])
+
+    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    made = checkpointed(join_by_size(docs, ids, "doc_id", "left_semi").mapInArrow(read, "doc_id bigint, n bigint, of array<bigint>"))
+    for end in ("b", "a"):
+        pairs = pairs.join(made.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("of").alias(f"of_{end}")), end)
+    return pairs
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a")), "a"))
+    total = F.col("n_a") + F.col("n_b")
+    differ = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    mapped = _for_both(checkpointed(pairs), docs, shingle, LONG_PARITY_WORDS)
+    near = checkpointed(mapped.where((100 + percent) * differ <= (100 - percent) * total).select("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return _for_both(near, docs, shingle).where(100 * common >= percent * (total - common)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_col: str = "doc_id",
@@ -169,20 +194,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
     signed = _signatures(docs, shingle, percent, bucket_counts(docs, shingle))
     classes = checkpointed(signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc"), *[F.min_by(c, "doc_id").alias(c) for c in ("parity", "rare", "scan")]))
-    postings = _postings(classes, small_size(classes, percent), percent)
-    shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # Nearly all keys occur once. They cross one shuffle, which both sides of the join read, and end there.
+    postings = _postings(classes, small_size(classes, percent), percent).repartition("key")
+    shared = postings.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     live = checkpointed(postings.join(shared.select("key"), "key"))
+    live = checkpointed(live.join(classes.select("doc", F.col("n_shingles").alias("n"), "parity"), "doc"))
 
-    ids = checkpointed(live.select(F.col("doc").alias("doc_id")).distinct())
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = list(_sets(batch, shingle))
-            for at in range(0, len(rows), 1000):
-                doc, hashes = zip(*rows[at:at + 1000])
-                yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), _longs(hashes)], ["doc_id", "hashes"])
-
-    sets = checkpointed(join_by_size(docs, ids, "doc_id", "left_semi").mapInArrow(read_sets, "doc_id bigint, hashes array<bigint>"))
     links, joined = [], None
     live = live.withColumns({"class": F.col("doc"), "main": F.lit(None).cast("long"), "others": F.lit(0).cast("long")})
     while not live.isEmpty():
@@ -199,7 +216,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
                 & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("pivot.n"))))
         pairs = live.join(pivots, "key").where(near).select(
             F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
-        links.append(checkpointed(_overlaps(pairs, sets, percent)))
+        links.append(checkpointed(_linked(pairs, docs, shingle, percent)))
         joined = connected_components(reduce(DataFrame.union, links))
         live = live.select("key", "doc", "n", "parity").join(
             pivots.select("key", F.col("pivot.doc").alias("doc")), ["key", "doc"], "left_anti")

@@ -64,7 +64,7 @@ class _Model:
         self.sure_one[self.one] = np.where(hit_one, np.minimum(self.sure_one[self.one] + 1, 3), 0)
         self.after_two[self.pair] = ids
         self.after_one[self.one] = ids
-        self.counts += _GAIN * np.bincount(ids, minlength=len(self.counts))
+        np.add.at(self.counts, ids, _GAIN)
         self.seen += len(ids)
         self.fresh += len(ids)
         if self.fresh * 8 >= self.seen:

@@ -85,14 +85,14 @@ def bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: its number of shingles, a digest of its set, its parity map, its rarest shingles and what scanning their lists costs."""
+    """Per document: its number of shingles, a digest of its set, its parity map, its rarest shingles and what their lists cost."""
     order = np.empty(len(counts), np.uint64)
     order[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    beyond = np.maximum(counts - counts.mean(), 0) * (100 - percent) / 100
-    shared = docs.sparkSession.sparkContext.broadcast((order, beyond))
+    common = counts > counts.mean()
+    shared = docs.sparkSession.sparkContext.broadcast((order, common))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, beyond = shared.value
+        order, common = shared.value
         for batch in batches:
             rows = []
             for doc, hashes in _sets(batch, size):
@@ -106,33 +106,34 @@ def _signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 ranked = order[buckets] << np.uint64(64 - BUCKET_BITS) | hashes >> np.uint64(BUCKET_BITS)
                 chosen = np.argpartition(ranked, rare - 1)[:rare] if 0 < rare < n else np.arange(min(rare, n))
                 chosen = chosen[np.argsort(ranked[chosen])]
-                rows.append((doc, n, digest - (digest >> 63 << 64), _parity(hashes), ranked[chosen], float(beyond[buckets[chosen]].sum()) + len(chosen)))
+                rows.append((doc, n, digest - (digest >> 63 << 64), _parity(hashes), ranked[chosen], len(chosen) + int(common[buckets[chosen]].sum())))
             if rows:
-                doc, n, digest, parity, rare, scan = zip(*rows)
+                doc, n, digest, parity, rare, listed = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc, pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), _longs(parity),
-                     _longs(rare), pa.array(scan, pa.float64())], ["doc_id", "n_shingles", "digest", "parity", "rare", "scan"])
+                     _longs(rare), pa.array(listed, pa.int64())], ["doc_id", "n_shingles", "digest", "parity", "rare", "listed"])
 
     return checkpointed(docs.mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, digest bigint, parity array<bigint>, rare array<bigint>, scan double"))
+        sign, "doc_id bigint, n_shingles bigint, digest bigint, parity array<bigint>, rare array<bigint>, listed bigint"))
 
 
 def small_size(classes: DataFrame, percent: int) -> int:
     """The largest set size whose documents enumerate pairs of shingles, by the least cost in all.
 
-    Pairs cost one row each; inverted lists cost their entries and what is expected to be
-    found there. Sets that are small but could match a large one are listed either way.
+    A pair of shingles is one row. So is an entry of an inverted list, and one more if the
+    shingle is common, as the entry then goes on to be compared. Sets that are small but
+    could match a large one are listed either way.
     """
     rare = F.size("rare")
     sizes = classes.where(rare > 0).groupBy("n_shingles").agg(
-        F.sum(rare * (rare - 1) / 2).alias("pairs"), F.sum("scan").alias("scan")).orderBy("n_shingles").toArrow()
+        F.sum(rare * (rare - 1) / 2).alias("pairs"), F.sum("listed").alias("entries")).orderBy("n_shingles").toArrow()
     if not sizes.num_rows:
         return 0
     n = sizes["n_shingles"].to_numpy()
     pairs = np.concatenate(([0], np.cumsum(sizes["pairs"])))
-    scans = np.concatenate(([0], np.cumsum(sizes["scan"])))
+    entries = np.concatenate(([0], np.cumsum(sizes["entries"])))
     bounds = np.concatenate(([0], n))
-    listed = scans[-1] - scans[np.searchsorted(n, bounds * percent / 100)]
+    listed = entries[-1] - entries[np.searchsorted(n, bounds * percent / 100)]
     listed[-1] = 0  # no large sets are left
     return int(bounds[np.argmin(pairs + listed)])
 
@@ -193,7 +194,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_
     docs = docs.select(F.col(doc_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = _signatures(docs, shingle, percent, bucket_counts(docs, shingle))
     classes = checkpointed(signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("doc"), *[F.min_by(c, "doc_id").alias(c) for c in ("parity", "rare", "scan")]))
+        F.min("doc_id").alias("doc"), *[F.min_by(c, "doc_id").alias(c) for c in ("parity", "rare", "listed")]))
     # Nearly all keys occur once. They cross one shuffle, which both sides of the join read, and end there.
     postings = _postings(classes, small_size(classes, percent), percent).repartition("key")
     shared = postings.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.sources.tables import stored
+
 
 def assembler(input_cols: Sequence[str], output_col: str = "features", suffix: str = "",
               handle_invalid: str = "skip") -> VectorAssembler:
@@ -46,23 +48,32 @@ def fit_string_indexer(df: DataFrame, input_cols: Sequence[str], suffix: str = "
     return string_indexer(cols, suffix).fit(df.select(*cols))
 
 
+def _indexed(counts: DataFrame) -> DataFrame:
+    """Add ``index``: the place of each value by descending frequency, ties alphabetical.
+
+    Values are sorted in ranges, each numbered by itself; how many lie in earlier ranges
+    comes from a table with one row a range.
+    """
+    order = [F.desc("frequency"), F.asc("value")]
+    ranges = stored(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "string-index")
+    earlier = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    before = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select("_range", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1 + F.col("_before")
+    return ranges.join(F.broadcast(before), "_range").withColumn("index", place.cast("double")).select(*counts.columns, "index")
+
+
 def index_strings(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     """(value, frequency, index) for every non-null value of ``cols``.
 
     One column gives exactly those columns; several give a leading ``column``
-    naming each value's source, all indexed by one multi-column fit. The
-    frequencies are a distributed ``groupBy``; the fitted indexer maps the
-    distinct values on the executors, so no value list is gathered here.
+    naming each value's source. Indexes equal those of ``fit_string_indexer``, but no
+    list of values is gathered, so a column may have any number of them.
     """
     names = [cols] if isinstance(cols, str) else list(cols)
-    model = fit_string_indexer(df, names)
-    parts = []
-    for name in names:
-        counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("frequency"))
-        others = {other: F.lit(None).cast(df.schema[other].dataType) for other in names if other != name}
-        indexed = model.transform(counts.withColumns(others) if others else counts)
-        parts.append(indexed.select(F.lit(name).alias("column"), F.col(name).cast("string").alias("value"),
-                                    "frequency", F.col(name + "_idx").alias("index")))
+    if not names:
+        raise ValueError("index_strings needs at least one column")
+    parts = [_indexed(df.where(F.col(name).isNotNull()).groupBy(F.lit(name).alias("column"), F.col(name).cast("string").alias("value"))
+                      .agg(F.count(F.lit(1)).alias("frequency"))) for name in names]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

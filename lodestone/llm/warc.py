@@ -1,15 +1,16 @@
 """Web archives (WARC 1.1): writing with revisit records for repeated payloads, and splittable reading.
 
 Each record is a gzip member of its own. A reading task gets a byte range of a file,
-looks in it for the first bytes of gzip members, accepts those whose content begins as
-a WARC record, and reads every record that starts inside its range, to its end. So one
-large archive is read by as many tasks as it has ranges.
+looks in it for the first bytes of gzip members, accepts the first from which one WARC
+record follows another without a break, and reads every record that starts inside its
+range, to its end. So one large archive is read by as many tasks as it has ranges.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,9 @@ from lodestone.session import ship_package
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 32 << 20
 _MAGIC = b"\x1f\x8b\x08"
-_CHUNK = 1 << 18
+_HEAD = b"WARC/"
+#: Bytes searched at a time, bytes decompressed at a time, and the most that deflate stores in a row without a break.
+_CHUNK, _STEP, _STORED = 1 << 18, 1 << 14, (1 << 16) - 1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload binary, "
                  "payload_bytes bigint, payload_digest string")
@@ -38,8 +41,11 @@ def with_revisits(captures: DataFrame, order: str, least: int = REVISIT_BYTES) -
     Of captures with equal payloads of at least ``least`` bytes the one with the
     largest ``order`` (unique, not null) is kept as the response, and ``refers_to``
     names it in the others. ``captures`` has a binary column ``payload``; null counts
-    as empty. Only digests are shuffled, combined by task first.
+    as empty. Rows that repeat the response, ``order`` included, are responses too.
+    Columns that have the three names already are replaced. Only digests are shuffled,
+    combined by task first.
     """
+    captures = captures.drop("refers_to")
     payload = F.coalesce("payload", F.lit(b""))
     known = captures.withColumns({"payload_digest": F.sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")})
     brief = known.where(F.col("payload_bytes") >= least).select("payload_digest", order)
@@ -94,60 +100,78 @@ def write_archives(records: DataFrame, folder: str, level: int = 3) -> int:
     return records.select(columns).mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def _members(stream, start: int, end: int) -> Iterator[bytes]:
-    """The WARC records whose gzip members begin from ``start`` on and before ``end``."""
-    stream.seek(start)
-    data, base, done = stream.read(_CHUNK), start, False
-    at = 0
-    while True:
-        at = data.find(_MAGIC, at)
-        if at < 0 or len(data) - at < 18:
-            more = stream.read(_CHUNK)
-            if not more and (at < 0 or done):
-                return
-            done = not more
-            keep = at if at >= 0 else max(0, len(data) - len(_MAGIC) + 1)
-            data, base, at = data[keep:] + more, base + keep, 0
-            if base >= end:
-                return
-            if not done:
-                continue
-        if base + at >= end:
-            return
-        member, parts, rest, valid = zlib.decompressobj(31), [], data[at:], False
-        read = len(data) - at
-        try:
-            while True:
-                parts.append(member.decompress(rest, 0 if valid else 64))
-                if not valid and sum(map(len, parts)) >= 5:
-                    if not b"".join(parts).startswith(b"WARC/"):
-                        break
-                    valid = True
-                if member.eof:
-                    break
-                rest = member.unconsumed_tail
-                if not rest:
-                    rest = stream.read(_CHUNK)
-                    read += len(rest)
-                    if not rest and valid:
-                        raise EOFError("an archive ends within a record")
-                    if not rest:
-                        break
-        except zlib.error:
-            valid = False
-        if valid:
-            yield b"".join(parts)
-            left = member.unused_data
-            base, data, at = base + at + read - len(left), left, 0
-        else:
-            stream.seek(base + at + 1)
-            base, data, at = base + at + 1, stream.read(_CHUNK), 0
+def _member(stream, at: int) -> tuple[bytes, int]:
+    """The WARC record whose gzip member begins at ``at``, and where the member ends."""
+    begin, member, parts = at, zlib.decompressobj(31), []
+    stream.seek(at)
+    try:
+        while not member.eof:
+            data = stream.read(_STEP)
+            if not data:
+                raise ValueError(f"the archive ends within the record at byte {begin}")
+            parts.append(member.decompress(data))
+            at += len(data)
+            if len(parts) == 1 and not _HEAD.startswith(parts[0][:len(_HEAD)]):
+                raise ValueError(f"no WARC record at byte {begin}")
+    except zlib.error as error:
+        raise ValueError(f"damaged record at byte {begin}") from error
+    record = b"".join(parts)
+    if not record.startswith(_HEAD):
+        raise ValueError(f"no WARC record at byte {begin}")
+    return record, at - len(member.unused_data)
+
+
+def _follow(stream, at: int, size: int) -> None:
+    """Read records from ``at`` on, until they are more than a record's content could hold by chance or the file ends.
+
+    Compressed content can show the bytes of another archive as they are, but never more
+    than _STORED of them in a row, and never at the end of the file.
+    """
+    begin = at
+    while at < size and at - begin <= _STORED:
+        _, at = _member(stream, at)
+
+
+def _begins(stream, at: int, size: int) -> bool:
+    try:
+        _follow(stream, at, size)
+    except ValueError:
+        return False
+    return True
+
+
+def _candidates(stream, start: int, end: int) -> Iterator[int]:
+    """Where, from ``start`` on and before ``end``, the first bytes of a gzip member stand."""
+    for base in range(start, end, _CHUNK):
+        stream.seek(base)
+        data = stream.read(min(_CHUNK, end - base) + len(_MAGIC) - 1)
+        at = data.find(_MAGIC)
+        while at >= 0:
+            yield base + at
+            at = data.find(_MAGIC, at + 1)
+
+
+def _members(stream, start: int, end: int, size: int) -> Iterator[bytes]:
+    """The WARC records whose gzip members begin from ``start`` on and before ``end``.
+
+    A range that begins within the file can't tell a damaged first record from content, so
+    the reader of the range before follows the records far enough to meet the damage.
+    """
+    end = min(end, size)
+    at = start if not start else next((c for c in _candidates(stream, start, end) if _begins(stream, c, size)), end)
+    if at >= end:
+        return
+    while at < end:
+        record, at = _member(stream, at)
+        yield record
+    _follow(stream, at, size)
 
 
 def _parse(record: bytes) -> tuple:
     """A row of RECORD_SCHEMA."""
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name: value.strip() for name, _, value in
+              (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
     block = block[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     kind = fields["WARC-Type"]
@@ -167,7 +191,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     """The records of all ``*.warc.gz`` files of a folder, as RECORD_SCHEMA.
 
     ``payload_digest`` and ``payload_bytes`` are computed from a response's payload and
-    taken from the headers of a revisit. An archive that ends within a record fails the job.
+    taken from the headers of a revisit. A damaged record, or an archive that ends within
+    one, fails the job with the file and the place. An empty file or folder gives no rows.
     """
     ship_package(spark)
     # Only names and lengths: Spark reads no content for a column that nobody asks for.
@@ -184,8 +209,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
             for row in batch.to_pylist():
                 system, path = files.locate(row["path"])
                 rows, size = [], 0
-                with system.open_input_file(path) as stream:
-                    for record in _members(stream, row["start"], row["start"] + split_bytes):
+                with system.open_input_file(path) as source:
+                    stream = io.BufferedReader(source, _CHUNK)
+                    for record in _members(stream, row["start"], row["start"] + split_bytes, row["length"]):
                         rows.append(_parse(record))
                         size += len(record)
                         if size > 8 << 20:

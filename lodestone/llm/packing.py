@@ -4,7 +4,8 @@ Documents longer than a sequence are cut at its length. What remains of each goe
 pool, from which sequences are filled one by one: dynamic programming over a bit set of
 reachable sums finds the lengths that together come closest to the space left (the
 minimum bin slack rule), and walks back to say how many pieces of each length to take.
-Each task packs the documents it reads, so nothing is shuffled.
+Where even the best choice leaves a gap, one more piece is cut to close it. Each task
+packs the documents it reads, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -69,11 +70,14 @@ class _Packer:
         for start in range(0, whole, self._size):
             self._place([(doc, start, ids[start:start + self._size], len(ids))])
         if whole < len(ids):
-            self._pool[len(ids) - whole].append((doc, whole, ids[whole:], len(ids)))
-            self._pieces += 1
+            self._keep((doc, whole, ids[whole:], len(ids)))
             if self._pieces > POOL:
                 self._fill()
 
+    def _keep(self, piece: tuple) -> None:
+        self._pool[len(piece[2])].append(piece)
+        self._pieces += 1
+
     def _take(self, length: int) -> tuple:
         group = self._pool[length]
         piece = group.popleft()
@@ -83,12 +87,17 @@ class _Packer:
         return piece
 
     def _fill(self) -> int:
-        """Fill one sequence, beginning with the longest piece; return the space left."""
+        """Fill one sequence, beginning with the longest piece; return the space left, which only an empty pool leaves."""
         pieces = [self._take(max(self._pool))]
         space = self._size - len(pieces[0][2])
         for length, count in closest_fill({k: len(v) for k, v in self._pool.items()}, space).items():
             pieces += [self._take(length) for _ in range(count)]
             space -= length * count
+        if space and self._pool:  # every piece left is longer than the gap
+            doc, start, ids, total = self._take(max(self._pool))
+            pieces.append((doc, start, ids[:space], total))
+            self._keep((doc, start + space, ids[space:], total))
+            space = 0
         self._place(pieces)
         return space
 
@@ -100,7 +109,7 @@ class _Packer:
         self._next += 1
 
     def close(self) -> None:
-        """Empty the pool. Where a sequence stays short, its ids are cut into sequences of powers of two instead."""
+        """Empty the pool. The last sequence may stay short: its ids are cut into sequences of powers of two instead."""
         while self._pieces:
             at = len(self.rows)
             if self._fill():
@@ -130,8 +139,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_IDS, do
     Gives PIECE_SCHEMA: one row per piece with its ids (little-endian unsigned 32-bit
     numbers), where it begins in its document, the document's ids in all, and its sequence
     and offset there. A null or empty text is the end id alone. The last ids of a task,
-    which fill no whole sequence, form sequences whose lengths are powers of two. Other
-    columns are dropped. ``tokenizer`` is a path that every executor has.
+    which fill no whole sequence, form sequences whose lengths are powers of two, so no
+    sequence needs padding. Repeated rows are packed each for itself; other columns are
+    dropped; an empty table gives no rows. ``tokenizer`` is a path that every executor has.
     """
     ship_package(docs.sparkSession)
 

@@ -2,28 +2,30 @@
 
 The words of a source are dealt to shards, and a shard's documents, one behind the other,
 are cut into blocks of equally many words. Sainte-Laguë apportionment turns the sources'
-targets into whole numbers of blocks, and those into quotas of their shards. A seeded
-choice in each shard then says how often each block is taken.
+targets into whole numbers of blocks, those into quotas of groups of shards, and those
+into quotas of the shards. A seeded choice in each shard then says how often each block
+is taken: its quota is spread evenly over its blocks from a random place on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from lodestone.llm.common import checkpointed, join_by_size, words
 from lodestone.session import ship_package
 
+#: Words in a block at most; the smallest source with words has at least SOURCE_BLOCKS blocks, if it has as many words.
 BLOCK_WORDS = 128
+SOURCE_BLOCKS = 100
 SHARD_WORDS = 1 << 18
 SHARD_DOCS = 1 << 15
+GROUP_SHARDS = 1 << 12
 
 
 def apportion(weights: Sequence[float], seats: int, most: Sequence[int] | None = None) -> np.ndarray:
@@ -75,24 +77,28 @@ def targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5,
     return out.tolist()
 
 
-def _chooser(seed: int, columns: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _chooser(seed: int, block: int, columns: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def choose(shard: pd.DataFrame) -> pd.DataFrame:
         """Take each block of one shard as often as its quota and the seeded choice say."""
         shard = shard.sort_values(["doc_id", "size"], kind="stable")
-        ends = np.concatenate(([0], shard["size"].cumsum()))
-        blocks, quota = -(-int(ends[-1]) // BLOCK_WORDS), int(shard["quota"].iloc[0])
-        taken = np.zeros(len(ends), np.int64)
-        if blocks:
-            key = [seed, int(shard["source_no"].iloc[0]), int(shard["shard"].iloc[0])]
-            times = np.full(blocks, quota // blocks, np.int64)
-            times[np.random.default_rng(key).permutation(blocks)[:quota % blocks]] += 1
-            before = np.concatenate(([0], np.cumsum(times))) * BLOCK_WORDS
-            taken = before[ends // BLOCK_WORDS] + ends % BLOCK_WORDS * np.append(times, 0)[ends // BLOCK_WORDS]
+        ends = np.concatenate(([0], shard["size"].cumsum())).astype(np.int64)
+        blocks, quota = max(1, -(-int(ends[-1]) // block)), int(shard["quota"].iloc[0])
+        first = int(np.random.default_rng([seed, int(shard["source_no"].iloc[0]), int(shard["shard"].iloc[0])]).integers(blocks))
+        before = lambda i: quota // blocks * i + (quota % blocks * i + first) // blocks
+        whole, part = np.divmod(ends, block)
+        taken = before(whole) * block + part * (before(whole + 1) - before(whole))
         return shard.assign(taken=np.diff(taken))[columns]
 
     return choose
 
 
+def _shard_quotas(group: pd.DataFrame) -> pd.DataFrame:
+    """Apportion the blocks of one group of shards."""
+    group = group.sort_values("shard")
+    quota = apportion(group["words"], int(group["seats"].iloc[0]), group["most"])
+    return group.assign(quota=quota)[["source_no", "shard", "quota"]]
+
+
 def mix_sources(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], share: float = 1.5,
                 repeats: int = 2, seed: int = 17, doc_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
@@ -102,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: Callable[[list[str | None]], list[floa
     Sizes are in words. Null and blank texts have none, so nothing is taken of them.
     ``taken`` is at most ``repeats`` times a document's size. Repeated rows count each for
     itself, other columns are dropped, and an empty table gives an empty result. Only one
-    row per source and one per shard of SHARD_WORDS words come to the driver.
+    row per source and one per GROUP_SHARDS shards of SHARD_WORDS words come to the driver.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -112,25 +118,24 @@ def mix_sources(docs: DataFrame, weights: Callable[[list[str | None]], list[floa
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in found]
     wanted = targets(sizes, weights([r["source"] for r in found]), share, repeats)
+    block = min(BLOCK_WORDS, max(1, min(filter(None, sizes), default=1) // SOURCE_BLOCKS))
     rows = [(r["source"], i, r["size"], wanted[i], max(1, -(-r["size"] // SHARD_WORDS), -(-r["docs"] // SHARD_DOCS)))
             for i, r in enumerate(found)]
     sources = spark.createDataFrame(rows, "name string, source_no int, source_size bigint, target double, parts int")
     dealt = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
              .withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), F.col("parts")).cast("int")))
-    shards = [r.asDict() for r in dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words")).collect()]
-    shards.sort(key=lambda r: (r["source_no"], r["shard"]))
-    most = np.zeros(len(found), np.int64)
-    for r in shards:
-        r["most"] = repeats * -(-r["words"] // BLOCK_WORDS)
-        most[r["source_no"]] += r["most"]
-    seats = apportion(wanted, round(sum(wanted) / BLOCK_WORDS), most)
-    quotas = []
-    for number, group in groupby(shards, key=lambda r: r["source_no"]):
-        group = list(group)
-        own = apportion([r["words"] for r in group], int(seats[number]), [r["most"] for r in group])
-        quotas += [(number, r["shard"], int(q)) for r, q in zip(group, own)]
-    quotas = spark.createDataFrame(quotas, "source_no int, shard int, quota bigint")
+    shards = checkpointed(dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words")).withColumns({
+        "most": repeats * F.ceil(F.col("words") / block), "part": F.floor(F.col("shard") / GROUP_SHARDS)}))
+    parts = shards.groupBy("source_no", "part").agg(F.sum("words").alias("words"), F.sum("most").alias("most")).toPandas()
+    parts = parts.sort_values(["source_no", "part"]).astype("int64")
+    most = np.bincount(parts["source_no"], parts["most"], len(found)).astype(np.int64)
+    seats = apportion(wanted, round(sum(wanted) / block), most)
+    quotas = [(int(number), int(part), int(n)) for number, group in parts.groupby("source_no")
+              for part, n in zip(group["part"], apportion(group["words"], int(seats[number]), group["most"]))]
+    quotas = spark.createDataFrame(quotas, "source_no int, part bigint, seats bigint")
+    quotas = checkpointed(join_by_size(shards, quotas, ["source_no", "part"]).groupBy("source_no", "part")
+                          .applyInPandas(_shard_quotas, "source_no int, shard int, quota bigint"))
     schema = StructType([*sized.schema.fields, *(StructField(n, t) for n, t in (
         ("source_size", LongType()), ("target", DoubleType()), ("taken", LongType())))])
     return (join_by_size(dealt, quotas, ["source_no", "shard"]).groupBy("source_no", "shard")
-            .applyInPandas(_chooser(seed, schema.names), schema))
+            .applyInPandas(_chooser(seed, block, schema.names), schema))

@@ -2,8 +2,11 @@
 
 Words and word pairs are hashed into buckets. Two multinomials over the buckets, one of
 the trusted documents and one of the whole corpus, give each bucket a log-likelihood
-ratio. The mean over a document's n-grams says whether its language looks more like the
-trusted documents than the corpus does. All of it is Spark SQL.
+ratio. Ratios are shifted and scaled so that over all n-grams of the corpus their mean is
+0 and their standard deviation 1; a small set of trusted documents then spreads scores as
+widely as a large one, and one threshold serves both. The mean over a document's n-grams
+says whether its language looks more like the trusted documents than the corpus does. All
+of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 from lodestone.llm.common import checkpointed, join_by_size, materialise, words
 
 BUCKETS = 10_000
-#: Mean log-likelihood ratio below which a document is rejected.
-THRESHOLD = -0.04
+#: N-grams of the corpus' own mix that are added to those of the trusted documents.
+PRIOR_GRAMS = 1_000
+#: Mean scaled log-likelihood ratio below which a document is rejected.
+THRESHOLD = -0.2
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
@@ -49,11 +54,11 @@ def _bucket(gram_hash: Column) -> Column:
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id", text_col: str = "text") -> Column:
-    """An array constant with the log-likelihood ratio of every bucket, from all n-grams of all documents.
+    """An array constant with the scaled log-likelihood ratio of every bucket, from all n-grams of all documents.
 
     ``trusted`` has the ids of the trusted documents. Every bucket counts once more than
-    it was seen in either corpus, so unseen ones have finite ratios and, where nothing is
-    trusted, all ratios are near zero.
+    the corpus has it, and the trusted counts are smoothed towards the corpus. Where
+    nothing is trusted, or everything, all ratios are zero.
     """
     good = checkpointed(trusted.select(F.col(doc_col).alias("id"), F.lit(1).alias("good")).distinct())
     text = join_by_size(docs.select(F.col(doc_col).alias("id"), F.col(text_col).alias("text")), good, "id", "left")
@@ -66,11 +71,15 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id",
     counts = grams.groupBy("bucket").agg(F.count("*").alias("seen"), F.count("good").alias("seen_good"))
     spark = docs.sparkSession
     full = spark.range(BUCKETS).join(checkpointed(counts), F.col("id") == F.col("bucket"), "left").select(
-        "id", *((F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("seen", "seen_good")))
+        "id", (F.coalesce("seen", F.lit(0)) + 1).alias("seen"), F.coalesce("seen_good", F.lit(0)).alias("seen_good"))
     sums = full.agg(F.sum("seen").alias("all"), F.sum("seen_good").alias("all_good")).first()
-    scale = F.when(F.lit(sums["all_good"] > BUCKETS), 1.0).otherwise(0.0)
-    ratio = scale * (F.log(F.col("seen_good") / sums["all_good"]) - F.log(F.col("seen") / sums["all"]))
-    weights = [str(round(r["ratio"], 6)) for r in full.select("id", ratio.alias("ratio")).orderBy("id").collect()]
+    usual = F.col("seen") / sums["all"]
+    ratio = F.log((F.col("seen_good") + PRIOR_GRAMS * usual) / (sums["all_good"] + PRIOR_GRAMS) / usual)
+    ratios = full.select("id", usual.alias("usual"), ratio.alias("ratio"))
+    mean, square = ratios.agg(F.sum(F.col("usual") * F.col("ratio")), F.sum(F.col("usual") * F.col("ratio") ** 2)).first()
+    spread = max(square - mean * mean, 0.0) ** 0.5
+    scaled = (F.col("ratio") - mean) / spread if spread > 1e-6 else F.lit(0.0)
+    weights = [str(round(r["ratio"], 6)) for r in ratios.select("id", scaled.alias("ratio")).orderBy("id").collect()]
     return F.split(F.lit(",".join(weights)), ",").cast("array<double>")
 
 
@@ -81,7 +90,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id",
     Its fields: ``n_words``; ``word_chars`` (characters in words); ``n_symbols``;
     ``n_dup_lines`` (lines with a word that equal an earlier one); ``n_repeat_words`` (words
     in windows of eight that the text has more than once); ``base_failed`` (too few words,
-    or too many of them repeated); ``score`` (mean log-likelihood ratio of its n-grams, null
+    or too many of them repeated); ``score`` (mean scaled log-likelihood ratio of its n-grams, null
     without words); ``kept``. Words are runs of characters other than ASCII white space;
     null texts have none and are rejected. Repeated rows are judged alike.
     """

@@ -5,6 +5,10 @@ words of the corpus. The background model counts all documents, the target model
 that are trusted. A document's score is the mean over its words of the target model's loss
 less the background model's (the cross-entropy difference).
 
+No document is scored by a model that counted it: its own words, and those of documents
+with the same text, are taken out of both models first. The background model's counts are
+scaled to as many words as the target model has, so that both are smoothed alike.
+
 Every word and word pair has a count of its own, under a 64-bit hash, so the models grow
 with the corpus and no task holds one whole. Documents are cut into blocks. Each block
 sends its distinct hashes and their counts, in ranges of hashes; a range's counts are added
@@ -28,8 +32,8 @@ from lodestone.session import ship_package
 #: Bytes of text in a block, and about how many words a range of hashes stands for.
 BLOCK_BYTES = 1 << 22
 RANGE_WORDS = 1 << 20
-#: Share of the word-pair estimate in a prediction; word frequencies have the rest.
-PAIR_SHARE = 0.5
+#: How often a word must be seen until the pairs it begins weigh as much in a prediction as word frequencies.
+PAIR_PRIOR = 5.0
 _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
 
 
@@ -72,14 +76,23 @@ class _Grams:
         every = np.concatenate([word & ~np.uint64(1), pair | np.uint64(1)])
         self.hashes, self.place = np.unique(every, return_inverse=True)
 
-    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
-        """Negative log-probability of each word; one that starts a text, or follows an unseen word, has its frequency."""
-        size = int(self.sizes.sum())
-        word, pair = counts[self.place[:size]], counts[self.place[size:]]
-        chance = (word + 1) / (total + vocabulary)
-        before = word[self.later - 1]
-        mixed = PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance[self.later]
-        chance[self.later] = np.where(before > 0, mixed, chance[self.later])
+    def own_counts(self) -> np.ndarray:
+        """For each word and then each pair, in order: how often its own document has it."""
+        document = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        keys = np.concatenate([document, document[self.later]]) * len(self.hashes) + self.place
+        _, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return counts[group]
+
+    def losses(self, counts: np.ndarray, scale: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+        """Negative log-probability of each word, given the counts of each word and pair without their own document.
+
+        ``scale`` and ``words`` have, for each word, what counts are multiplied by and how
+        many words that makes. A word that starts a text, or follows an unseen one, has its
+        frequency.
+        """
+        word, pair = counts[:len(scale)] * scale, counts[len(scale):] * scale[self.later]
+        chance = (word + 1) / (words + vocabulary)
+        chance[self.later] = (pair + PAIR_PRIOR * chance[self.later]) / (word[self.later - 1] + PAIR_PRIOR)
         return -np.log(chance)
 
 
@@ -125,7 +138,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id"
 
     Losses are means in nats per word. The lower ``difference``, the more a document reads
     like those whose ids ``trusted`` has. Null and blank texts have null losses. With
-    nothing trusted, the target model knows no words and differences say nothing. Words
+    nothing trusted, all words are equally likely and differences are zero. Words
     are runs of characters other than ASCII white space, with A-Z as a-z. ``doc_col`` is a
     long. Repeated rows count each for itself; other columns are ignored.
     """
@@ -134,6 +147,11 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id"
     docs = docs.select(F.col(doc_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     good = checkpointed(trusted.select(F.col(doc_col).cast("long").alias("doc_id"), F.lit(True).alias("good")).distinct())
     docs = join_by_size(docs, good, "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    docs = docs.withColumn("print", F.md5("text"))
+    same = checkpointed(docs.groupBy("print").agg(F.count("*").alias("copies"), F.count_if("good").alias("good_copies")).where("copies > 1"))
+    docs = join_by_size(docs, same, "print", "left").select(
+        "doc_id", "text", "good", F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.coalesce("good_copies", F.col("good").cast("long")).alias("good_copies"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word has about eight bytes.
     bits = max(0, (size // 8 // RANGE_WORDS).bit_length())
@@ -146,10 +164,16 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_col: str = "doc_id"
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         grams, sums = _Grams(block["docs"][0].as_py()), sums.sort_by("part")
-        bounds, means = np.concatenate(([0], np.cumsum(grams.sizes))), []
-        for name, total in totals.items():
-            counts = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py(), np.int64) for x in sums[name])])
-            ends = np.concatenate(([0.0], np.cumsum(grams.losses(counts, total, vocabulary))))
+        bounds, own, means = np.concatenate(([0], np.cumsum(grams.sizes))), grams.own_counts(), []
+        copies = {"good": grams.docs["good_copies"].to_numpy(), "seen": grams.docs["copies"].to_numpy()}
+        # Words of each model without those of the document and its copies; the target model has the fewer.
+        left = {name: totals[name] - copies[name] * grams.sizes for name in totals}
+        for name in totals:
+            counts = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py(), np.int64) for x in sums[name])])[grams.place]
+            times = np.repeat(copies[name], grams.sizes)
+            counts = counts - own * np.concatenate([times, times[grams.later]])
+            scale, words = np.repeat(left["good"] / np.maximum(left[name], 1), grams.sizes), np.repeat(left["good"], grams.sizes)
+            ends = np.concatenate(([0.0], np.cumsum(grams.losses(counts, scale, words, vocabulary))))
             with np.errstate(invalid="ignore"):
                 means.append(np.diff(ends[bounds]) / grams.sizes)
         losses = [pa.array(x, pa.float64(), from_pandas=True) for x in (*means, means[0] - means[1])]

@@ -2,6 +2,10 @@
 
 Each stage gets the documents that the stage before it kept, as a table written to the
 shared folder, so that a lost executor costs at most one stage's work.
+
+Null and empty texts fail the quality rules, so later stages see none of a whole run. Rows
+that repeat a document are judged alike, and stay or go together. Further columns pass
+through all stages but the last, whatever their names. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.llm import jaccard, mixing, packing, quality, queries, secrets, tokens
-from lodestone.llm.common import checkpointed, join_by_size
+from lodestone.llm.common import checkpointed, fresh_name, join_by_size
 from lodestone.session import new_run_dir
 from lodestone.sources.tables import read_table
 
@@ -29,10 +33,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by its kind in brackets. A text's length in characters follows."""
-    found = secrets.scan(docs, new_run_dir(spark, "secret-ledger")).where("size(found) > 0").select("doc_id", "found")
-    marked = join_by_size(docs, checkpointed(found), "doc_id", "left")
-    marked = marked.withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(
-        secrets.redacted(F.col("text"), F.col("found"))))
+    spans = fresh_name(docs, "found")
+    found = secrets.scan(docs.select("doc_id", "text"), new_run_dir(spark, "secret-ledger")).where("size(found) > 0")
+    marked = join_by_size(docs, checkpointed(found.select("doc_id", F.col("found").alias(spans)).distinct()), "doc_id", "left")
+    marked = marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(
+        secrets.redacted(F.col("text"), F.col(spans))))
     return marked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -43,9 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     taken = mixing.mix_sources(docs, queries.source_weights)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    times, copy = fresh_name(docs, "copies"), fresh_name(docs, "copy")
     copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + chance).cast("int")
-    copies = checkpointed(taken.select("doc_id", copies.alias("copies")).where("copies > 0"))
-    return join_by_size(docs, copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = taken.select("doc_id", copies.alias(times)).groupBy("doc_id").agg(F.max(times).alias(times))
+    copies = checkpointed(copies.where(F.col(times) > 0))
+    return join_by_size(docs, copies, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

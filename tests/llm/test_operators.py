@@ -169,7 +169,8 @@ def test_private_keys_are_redacted_whole(spark, head, tail):
 
 
 def test_language_scores_prefer_trusted_language(spark):
-    rows = [(i, "the cat sat on the mat " * 5 if i % 2 else "buy cheap pills now " * 5) for i in range(20)] + [(99, None)]
+    # Each text ends differently: copies of a text don't count towards its own score.
+    rows = [(i, ("the cat sat on the mat " if i % 2 else "buy cheap pills now ") * 5 + f"end{i}") for i in range(20)] + [(99, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     trusted = spark.createDataFrame([(i,) for i in range(1, 10, 2)], "doc_id bigint")
     score = {r.doc_id: r.difference for r in cross_entropy.score_documents(table, trusted).collect()}
@@ -181,24 +182,62 @@ def test_language_scores_from_exact_counts(spark, monkeypatch):
     monkeypatch.setattr(cross_entropy, "RANGE_WORDS", 1000)
     random = np.random.default_rng(8)
     texts = [" ".join(f"w{n}" for n in random.zipf(1.3, 300) % 100_000) for _ in range(120)] + ["w1", "", None]
+    texts[7] = texts[8] = texts[9]
     seen, good = Counter(), Counter()
+    grams = lambda text: Counter(text.split() + list(zip(text.split(), text.split()[1:])))
+    size = lambda counts: sum(n for g, n in counts.items() if isinstance(g, str))
     for i, text in enumerate(texts):
-        found = (text or "").split()
         for counts in (seen, good) if i % 3 == 0 else (seen,):
-            counts.update(found + list(zip(found, found[1:])))
+            counts.update(grams(text or ""))
     vocabulary = sum(isinstance(g, str) for g in seen)
 
-    def loss(counts, found):
-        total, out = sum(n for g, n in counts.items() if isinstance(g, str)), 0
-        for before, word in zip([None, *found], found):
-            chance = (counts[word] + 1) / (total + vocabulary)
-            out -= math.log((counts[before, word] / counts[before] + chance) / 2 if counts[before] else chance)
-        return out / len(found)
+    def losses(text):
+        """Of both models without the text and its copies, their counts scaled to the size of the smaller one."""
+        same, out = [i for i, t in enumerate(texts) if t == text], []
+        left = [Counter(counts) for counts in (good, seen)]
+        for i in same:
+            for counts in left[i % 3 != 0:]:
+                counts.subtract(grams(text))
+        words = size(left[0])
+        for counts in left:
+            scale, loss = words / size(counts), 0
+            for before, word in zip([None, *text.split()], text.split()):
+                chance = (counts[word] * scale + 1) / (words + vocabulary)
+                loss -= math.log((counts[before, word] * scale + 5 * chance) / (counts[before] * scale + 5) if before else chance)
+            out.append(loss / len(text.split()))
+        return out
 
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
     assert cross_entropy.score_documents(table.where("doc_id > 120"), table).count() == 2
     rows = {r.doc_id: r for r in cross_entropy.score_documents(table, table.where("doc_id % 3 = 0")).collect()}
     assert len(rows) == len(texts) and rows[121].difference is None and rows[122].n_words == 0
     for i, text in enumerate(texts[:121]):
-        expected = loss(good, text.split()), loss(seen, text.split())
-        assert (rows[i].target_loss, rows[i].background_loss) == pytest.approx(expected)
+        assert [rows[i].target_loss, rows[i].background_loss] == pytest.approx(losses(text))
+
+
+def test_language_scores_do_not_reward_being_counted(spark):
+    """Equally good documents score alike whether or not they are trusted, and nonsense is unlikely."""
+    random = np.random.default_rng(9)
+    text = lambda words: " ".join(f"{words}{n}" for n in random.zipf(1.4, 150) % 3000)
+    rows = [(i, text("a" if i < 300 else "b")) for i in range(600)] + [(600, " ".join(f"zq{n}" for n in range(150)))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in cross_entropy.score_documents(table, table.where("doc_id < 150")).collect()}
+    mean = lambda ids: np.mean([found[i].difference for i in ids])
+    inside, outside, others = mean(range(150)), mean(range(150, 300)), mean(range(300, 600))
+    assert abs(inside - outside) < 0.05 < others - outside - 1
+    assert found[600].background_loss > max(found[i].background_loss for i in range(600))
+    nothing = cross_entropy.score_documents(table, table.limit(0)).agg({"difference": "max"}).first()[0]
+    assert nothing == pytest.approx(0)
+
+
+def test_quality_verdicts_do_not_follow_the_number_of_labels(spark):
+    random = np.random.default_rng(10)
+    text = lambda words: " ".join(f"{words}{n}" for n in random.zipf(1.4, 150) % 3000)
+    rows = [(i, text("b" if i % 10 == 0 else "a")) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    for labels in (30, 1000):
+        trusted = table.where(f"doc_id % 10 > 0 AND doc_id < {labels}")
+        judged = quality.judge_quality(table, trusted).select("row.doc_id", "quality.*").where("NOT base_failed")
+        good, bad = (judged.where(f"doc_id % 10 {sign} 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] for sign in (">", "="))
+        assert good > 0.97 and bad < 0.03
+    assert quality.judge_quality(table, table.limit(0)).where("quality.score <> 0").count() == 0

@@ -31,10 +31,9 @@ class _Model:
     def __init__(self, vocabulary: int) -> None:
         self.counts = np.ones(vocabulary, np.int64)
         self.seen = self.fresh = 0
-        self.after_one = np.zeros(vocabulary, np.int64)
-        self.after_two = np.zeros(1 << _PAIR_BITS, np.int64)
-        self.sure_one = np.zeros(vocabulary, np.int64)
-        self.sure_two = np.zeros(1 << _PAIR_BITS, np.int64)
+        #: The id that last followed, times 4, plus how often in a row (up to 3) it was the same before.
+        self.after_one = np.zeros(vocabulary, np.int32)
+        self.after_two = np.zeros(1 << _PAIR_BITS, np.int32)
         #: For each pair of confidences: how often order 2, order 1 and neither was right.
         self.right = np.tile(np.array([1, 1, 6], np.int64), (16, 1))
         self._refresh()
@@ -49,52 +48,48 @@ class _Model:
         """Set, for each lane, the two named ids and the weights of all three predictors."""
         self.pair = ((two * 40503 + one) * 0x9E3779B1 >> 12) & ((1 << _PAIR_BITS) - 1)
         self.one = one
-        self.by_one, self.by_two = self.after_one[one], self.after_two[self.pair]
-        self.state = self.sure_two[self.pair] * 4 + self.sure_one[one]
+        after_one, after_two = self.after_one.take(one), self.after_two.take(self.pair)
+        self.by_one, self.by_two = after_one >> 2, after_two >> 2
+        self.sure_one, self.sure_two = after_one & 3, after_two & 3
+        self.state = self.sure_two * 4 + self.sure_one
         weights = self.right * (_PARTS - 3) // self.right.sum(1, keepdims=True) + 1
-        self.weight_two, self.weight_one = weights[self.state, 0], weights[self.state, 1]
-        self.weight_none = _PARTS - self.weight_one - self.weight_two
+        self.weight_none = (_PARTS - weights[:, 0] - weights[:, 1]).take(self.state)
+        self.extra_two, self.extra_one = ((weights[:, i] * self.total).take(self.state) for i in (0, 1))
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = ids == self.by_two, ids == self.by_one
-        np.add.at(self.right, (self.state, np.where(hit_two, 0, np.where(hit_one, 1, 2))), 1)
+        which = self.state * 3 + np.where(hit_two, 0, 2 - hit_one)
+        self.right += np.bincount(which, minlength=48).reshape(16, 3)
         if self.right.max() > 1 << 16:
             self.right = (self.right + 1) // 2
-        self.sure_two[self.pair] = np.where(hit_two, np.minimum(self.sure_two[self.pair] + 1, 3), 0)
-        self.sure_one[self.one] = np.where(hit_one, np.minimum(self.sure_one[self.one] + 1, 3), 0)
-        self.after_two[self.pair] = ids
-        self.after_one[self.one] = ids
+        named = (ids * 4).astype(np.int32)
+        self.after_two[self.pair] = named + np.minimum(self.sure_two + 1, 3) * hit_two
+        self.after_one[self.one] = named + np.minimum(self.sure_one + 1, 3) * hit_one
         np.add.at(self.counts, ids, _GAIN)
         self.seen += len(ids)
         self.fresh += len(ids)
-        if self.fresh * 8 >= self.seen:
+        if self.fresh * 5 >= self.seen:
             self._refresh()
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's share of the mixed distribution, out of ``total * _PARTS``."""
-        start = self.starts[ids] * self.weight_none
-        size = self.frozen[ids] * self.weight_none
-        for named, weight in ((self.by_one, self.weight_one), (self.by_two, self.weight_two)):
-            start += np.where(named < ids, weight * self.total, 0)
-            size += np.where(named == ids, weight * self.total, 0)
+        start = self.starts.take(ids) * self.weight_none
+        size = self.frozen.take(ids) * self.weight_none
+        for named, extra in ((self.by_one, self.extra_one), (self.by_two, self.extra_two)):
+            start += extra * (named < ids)
+            size += extra * (named == ids)
         return start, size
 
     def id_at(self, place: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the given places."""
         if self.by_place is None:
-            self.by_place = np.repeat(np.arange(len(self.frozen)), self.frozen)
-        one_first = self.by_one <= self.by_two
-        rest, found = place, np.full(len(place), -1)
-        for named, weight in (
-                (np.where(one_first, self.by_one, self.by_two), np.where(one_first, self.weight_one, self.weight_two)),
-                (np.where(one_first, self.by_two, self.by_one), np.where(one_first, self.weight_two, self.weight_one))):
-            extra = weight * self.total
-            start = self.starts[named] * self.weight_none
-            below = rest < start
-            inside = ~below & (rest < start + extra + self.frozen[named] * self.weight_none)
-            found = np.where((found < 0) & inside, named, found)
-            rest = np.where(below | inside, rest, rest - extra)
-        return np.where(found < 0, self.by_place[np.minimum(rest // self.weight_none, self.total - 1)], found)
+            self.by_place = np.repeat(np.arange(len(self.frozen), dtype=np.int32), self.frozen)
+        first, second = np.minimum(self.by_one, self.by_two), np.maximum(self.by_one, self.by_two)
+        extra = np.where(self.by_one <= self.by_two, self.extra_one, self.extra_two)
+        # Without the named ids' extra shares, a place is one in the counts. Within such a share it is the id's own first place.
+        for named, more in ((first, extra), (second, self.extra_one + self.extra_two - extra)):
+            place = place - np.minimum(np.maximum(place - self.starts.take(named) * self.weight_none, 0), more)
+        return self.by_place.take(place // self.weight_none).astype(np.int64)
 
 
 def _live(step: int, count: int, lanes: int) -> int:

@@ -38,10 +38,15 @@ def event_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(instant.cast("bigint") / 3600) * 3600)
 
 
-def hourly_sales(events: DataFrame) -> DataFrame:
-    """Orders and revenue per UTC hour and category of raw events; unreadable bodies and times have a null hour."""
-    parsed = parse_events(events).select(event_hour(F.col("ts")).alias("hour"), "productCategory", "orderTotal")
-    return parsed.groupBy("hour", "productCategory").agg(F.count(F.lit(1)).alias("orders"), F.sum("orderTotal").alias("revenue"))
+def hourly_sales(events: DataFrame, id_col: str = "event_id") -> DataFrame:
+    """Orders and revenue per UTC hour and category of raw events; unreadable bodies and times have a null hour.
+
+    Events with the same ``id_col`` count once. Bodies are parsed first, so that only what is summed is shuffled.
+    """
+    parsed = parse_json_column(events, keep=[id_col]).select(
+        id_col, event_hour(F.col("ts")).alias("hour"), "productCategory", "orderTotal")
+    return (parsed.dropDuplicates([id_col]).groupBy("hour", "productCategory")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("orderTotal").alias("revenue")))
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -34,11 +34,17 @@ MAIL_FILE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.S
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving under ``source`` (a folder or glob)."""
+                files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files arriving under ``source`` (a folder or glob).
+
+    Give one limit for a batch, or none. Each batch opens and commits the state of every
+    partition, so one of ``bytes_per_trigger`` suits many small files best.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(source)
 
 

@@ -57,6 +57,19 @@ def test_word_and_purchase_counts_survive_restart(spark, data_root, tmp_path):
     assert rows_of(got) == rows_of(purchases.purchase_stats(purchases.parse_events(events)))
 
 
+def test_batches_are_cut_by_size(spark, tmp_path):
+    source = str(tmp_path / "source")
+    lines = spark.range(40, numPartitions=4).select(F.col("id").alias("line_id"), F.lit("a.txt").alias("path"),
+                                                    F.lit(0).alias("line_no"), F.lit("one two").alias("text"))
+    lines.write.parquet(source)
+    for limit, batches in ((2**30, 1), (1, 4)):  # a batch takes one file at least
+        out, checkpoint = (str(tmp_path / f"{n}{limit}") for n in ("out", "checkpoint"))
+        stream = jobs.read_stream(spark, source, jobs.CORPUS_SCHEMA, bytes_per_trigger=limit)
+        jobs.run(jobs.start_changelog(jobs.word_counts(stream), out, checkpoint))
+        assert len(list((tmp_path / f"checkpoint{limit}" / "offsets").glob("[0-9]*"))) == batches
+        assert rows_of(jobs.read_changelog(spark, out, ["word"], "word string, count bigint")) == rows_of(text.word_count(lines))
+
+
 def test_spam_scoring_stream_matches_batch(spark, sf_mid, tmp_path):
     from lodestone.operators.mail import drop_empty_text, mail_texts
     from lodestone.plans.classify import fit_spam_model, labelled_mail
